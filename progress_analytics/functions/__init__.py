@@ -8,6 +8,7 @@ from progress_analytics.functions.dates import (
 )
 from progress_analytics.functions.metrics import (
     accuracy_pct,
+    course_of,
     learner_of,
     net_rate_score,
     rank_label,
@@ -16,6 +17,7 @@ from progress_analytics.functions.metrics import (
 
 __all__ = [
     "accuracy_pct",
+    "course_of",
     "learner_of",
     "nan_to_null",
     "net_rate_score",

@@ -48,3 +48,8 @@ def rank_label(rank: Column | str, total: Column | str, template: str = RANK_TEM
 def learner_of(series: Column | str) -> Column:
     """The learner id, the number before '/' in a series name."""
     return F.substring_index(_col(series), "/", 1).cast("long")
+
+
+def course_of(series: Column | str) -> Column:
+    """The course, the name after '/' in a series name."""
+    return F.substring_index(_col(series), "/", -1)

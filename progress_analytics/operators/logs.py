@@ -192,7 +192,7 @@ def long_metrics(log: DataFrame, keep: list[str] | None = None) -> DataFrame:
                     F.lit(profile).alias("p"),
                     F.lit(pos + 1).cast("bigint").alias("metric_pos"),
                     F.lit(metric).alias("metric"),
-                    F.col(metric).cast("double").alias("value"),
+                    (F.col(metric) if metric in log.columns else F.lit(None)).cast("double").alias("value"),
                 )
                 for profile, pos, metric in entries
             ]
