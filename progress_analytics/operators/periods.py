@@ -45,12 +45,18 @@ def _period_list(first_end: Column, last_end: Column, grain: str) -> Column:
     raise ValueError(f"unknown grain {grain!r}")
 
 
+def exact_mean(v: Column) -> Column:
+    """Mean summed in exact decimal arithmetic, so it does not depend on the
+    order in which partitions arrive (a double sum does, in its last bits)."""
+    return F.avg(v.cast("decimal(38,18)")).cast("double")
+
+
 def summary_aggs(value: str = "value") -> list[Column]:
     """Exact median, mean, max, min and the non-null count, ignoring nulls."""
     v = F.col(value)
     return [
         F.median(v).alias("median"),
-        F.avg(v).alias("mean"),
+        exact_mean(v).alias("mean"),
         F.max(v).alias("max"),
         F.min(v).alias("min"),
         F.count(v).alias("n"),

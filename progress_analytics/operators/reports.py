@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from progress_analytics.functions.metrics import course_of, learner_of
 from progress_analytics.operators.logs import PROFILE_METRICS, TYPING_PROFILES, has_any, long_metrics
-from progress_analytics.operators.periods import monthly_stats, weekly_stats
+from progress_analytics.operators.periods import exact_mean, monthly_stats, weekly_stats
 from progress_analytics.operators.recency import latest_rank, overall_stats, recent_stats
 from progress_analytics.operators.relations import (
     correlation_matrix,
@@ -246,9 +246,9 @@ def cross_course_comparison(typing_log: DataFrame, learners: DataFrame) -> DataF
     per_log = typing_log.groupBy("learner_id", "course").agg(
         F.count(F.lit(1)).alias("rows"),
         F.median("accuracy").alias("median_accuracy"),
-        F.avg("accuracy").alias("mean_accuracy"),
+        exact_mean(F.col("accuracy")).alias("mean_accuracy"),
         F.median(F.col("score").cast("double")).alias("median_score"),
-        F.avg(F.col("score").cast("double")).alias("mean_score"),
+        exact_mean(F.col("score")).alias("mean_score"),
     )
     courses = per_log.groupBy("learner_id").agg(F.count(F.lit(1)).alias("courses"))
     return (
