@@ -9,7 +9,9 @@ third of the data.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from progress_analytics.operators.logs import long_metrics, x1_column, x1_name
@@ -222,18 +224,17 @@ def simple_regression(typing_log: DataFrame) -> DataFrame:
     )
 
 
-def scenario_table(spark: SparkSession, points: list[tuple[float, float]] | None = None) -> DataFrame:
-    """What-if points (x1, accuracy) at which to evaluate the score models."""
-    return spark.createDataFrame(points or DEFAULT_SCENARIOS, "x1 double, accuracy double")
-
+def predict_score(models: DataFrame, scenarios: Sequence[tuple[float, float]] = DEFAULT_SCENARIOS) -> DataFrame:
+    """Score predicted by each fitted model at each what-if point (x1, accuracy).
 
-def predict_score(models: DataFrame, scenarios: DataFrame) -> DataFrame:
-    """Score predicted by each fitted model at each what-if point.
-
-    The scenario table is a short parameter list, so it is broadcast.
+    The points are a short parameter list; they are expanded next to every
+    model row as literals, so no join or shuffle is needed.
     """
     fitted = models.filter(F.col("coef_x1").isNotNull())
-    return fitted.crossJoin(F.broadcast(scenarios)).select(
+    points = F.array(
+        *[F.struct(F.lit(float(x1)).alias("x1"), F.lit(float(acc)).alias("accuracy")) for x1, acc in scenarios]
+    )
+    return fitted.select("series", "intercept", "coef_x1", "coef_accuracy", F.inline(points)).select(
         "series",
         "x1",
         "accuracy",

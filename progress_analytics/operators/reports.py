@@ -7,6 +7,7 @@ joins on small per-series tables.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -97,7 +98,7 @@ def _item(ordinal: int, section: str, term_a: Column, term_b: Column, value: Col
     )
 
 
-def relationship_report(typing_log: DataFrame, scenarios: DataFrame) -> DataFrame:
+def relationship_report(typing_log: DataFrame, scenarios: Sequence[tuple[float, float]]) -> DataFrame:
     """Per typing series, 18 ordered items: correlations, spreads, both fits, prediction."""
     names = typing_frame(typing_log).groupBy("series").agg(F.first("x1_name").alias("x1_name"))
 

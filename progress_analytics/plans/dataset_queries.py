@@ -193,7 +193,7 @@ def simple_regression(spark: SparkSession, root: str) -> DataFrame:
 
 
 def predict_score(spark: SparkSession, root: str) -> DataFrame:
-    return relations.predict_score(relations.multiple_regression(_typing(spark, root)), relations.scenario_table(spark))
+    return relations.predict_score(relations.multiple_regression(_typing(spark, root)), relations.DEFAULT_SCENARIOS)
 
 
 def course_regression(spark: SparkSession, root: str) -> DataFrame:
@@ -247,7 +247,7 @@ def metric_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def relationship_report(spark: SparkSession, root: str) -> DataFrame:
-    return reports.relationship_report(_typing(spark, root), relations.scenario_table(spark))
+    return reports.relationship_report(_typing(spark, root), relations.DEFAULT_SCENARIOS)
 
 
 def trend_series(spark: SparkSession, root: str) -> DataFrame:

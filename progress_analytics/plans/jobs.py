@@ -109,7 +109,7 @@ def analysis_job(spark: SparkSession, tables: LogTables, out_dir: str) -> DataFr
     """The analysis run over typing logs; returns the stored relationship report."""
     _discard(spark, out_dir, ANALYSIS_TABLES)
     typing = logs.typing_log(tables).persist()
-    scenarios = relations.scenario_table(spark)
+    scenarios = relations.DEFAULT_SCENARIOS
     write_table(reports.metric_summary(typing), f"{out_dir}/metric_summary")
     write_table(periods.weekly_stats(typing), f"{out_dir}/weekly_stats")
     write_table(periods.monthly_stats(typing), f"{out_dir}/monthly_stats")
@@ -151,7 +151,7 @@ def publish_report_tables(
         "summary": reports.progress_summary(study, typing).join(course_of_series, "series"),
         "weekly_stats": periods.weekly_stats(log).join(course_of_series, "series"),
         "monthly_stats": periods.monthly_stats(log).join(course_of_series, "series"),
-        "relationship_report": reports.relationship_report(typing, relations.scenario_table(spark)).join(
+        "relationship_report": reports.relationship_report(typing, relations.DEFAULT_SCENARIOS).join(
             course_of_series, "series"
         ),
     }

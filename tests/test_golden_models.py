@@ -47,7 +47,7 @@ def test_regressions_and_prediction(spark, typing):
     assert m.coef_accuracy == pytest.approx(46.826968, abs=1e-5)
     assert m.intercept == pytest.approx(-4411.779197, abs=1e-4)
     assert m.r2 == pytest.approx(0.999952, abs=1e-6)
-    (p,) = relations.predict_score(relations.multiple_regression(typing), relations.scenario_table(spark)).collect()
+    (p,) = relations.predict_score(relations.multiple_regression(typing), relations.DEFAULT_SCENARIOS).collect()
     assert p.predicted_score == pytest.approx(6431.893352, abs=1e-4)
     (s,) = relations.simple_regression(typing).collect()
     assert (s.slope, s.intercept, s.r2) == pytest.approx((3.142172, 61.682826, 0.337868), abs=1e-6)
