@@ -8,8 +8,9 @@ under the system temporary directory used.
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
@@ -26,3 +27,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         configured = tempfile.mkdtemp(prefix="progress-checkpoints-")
     spark.sparkContext.setCheckpointDir(configured)
     return spark.sparkContext.getCheckpointDir()
+
+
+def write_through(df: DataFrame) -> DataFrame:
+    """Cut the lineage of ``df`` by writing it as Parquet under the checkpoint folder.
+
+    The frame read back is a plain file scan: later jobs neither recompute nor
+    re-plan what produced it.  Each call writes to a fresh sub-folder of the
+    session's checkpoint folder, so concurrent jobs never share one.
+    """
+    spark = df.sparkSession
+    base = ensure_checkpoint_dir(spark).rstrip("/")
+    path = f"{base}/tables/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
