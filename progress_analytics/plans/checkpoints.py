@@ -1,8 +1,8 @@
 """Where iterative jobs cut their lineage.
 
 A cluster names a shared folder in ``spark.checkpoint.dir``; it is read from
-the session.  Only when nothing is set (a laptop or a test) is a fresh folder
-under the system temporary directory used.
+the session.  Only under a local master, where one machine does everything, may
+it be unset; a fresh folder under the system temporary directory is used then.
 """
 
 from __future__ import annotations
@@ -24,11 +24,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="progress-checkpoints-")
     spark.sparkContext.setCheckpointDir(configured)
     return spark.sparkContext.getCheckpointDir()
 
 
+def new_table_path(spark: SparkSession) -> str:
+    """A path under the session's checkpoint folder that nothing uses yet."""
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/tables/{uuid.uuid4().hex}"
+
+
 def write_through(df: DataFrame) -> DataFrame:
     """Cut the lineage of ``df`` by writing it as Parquet under the checkpoint folder.
 
@@ -37,7 +44,6 @@ def write_through(df: DataFrame) -> DataFrame:
     session's checkpoint folder, so concurrent jobs never share one.
     """
     spark = df.sparkSession
-    base = ensure_checkpoint_dir(spark).rstrip("/")
-    path = f"{base}/tables/{uuid.uuid4().hex}"
+    path = new_table_path(spark)
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
