@@ -7,29 +7,48 @@ estimate.  Weighting mixes the estimates of all depths: a node believes itself
 or its deeper contexts according to how well each explains the training text.
 
 The model is a table of six-byte grams (five bytes of context and the next
-one) that grows with the corpus.  Documents are dealt to blocks of bounded
-size; each block asks once for every gram and word in it, the answers are
-joined to the model's table, and the block's texts are scored with them.
+one) that grows with the corpus.  Texts are scored where they are: a table of
+fixed size with the most frequent grams and words goes to every task, and what
+it lacks is looked up in the whole table by a join.
 """
 
 from __future__ import annotations
 
 from collections import Counter
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from progress_analytics.plans.checkpoints import write_through
 
 DEPTH = 5
-BLOCK_BYTES = 16_000_000
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 2_000_000
+#: Places in the tables of frequent grams and words; each holds the most
+#: frequent one that falls there.  A prime number spreads grams evenly.
+GRAM_PLACES = 2_097_143
+WORD_PLACES = 262_144
+#: A task hands on its counts when it holds this many words or grams.
+HELD_WORDS, HELD_GRAMS = 300_000, 1_500_000
 #: Never part of UTF-8; fills the context before a text and marks its end.
 EDGE = b"\xff"
 #: Stands for the end of a text among its words.
 END = b""
+SCORED = T.StructType(
+    [
+        T.StructField("doc_id", T.LongType()),
+        T.StructField("held_out", T.BooleanType()),
+        T.StructField("n_tokens", T.LongType()),
+        T.StructField("n_known", T.LongType()),
+        T.StructField("word_logs", T.DoubleType()),
+        T.StructField("score", T.DoubleType()),
+        T.StructField("rare_grams", T.ArrayType(T.LongType())),
+        T.StructField("rare_words", T.ArrayType(T.BinaryType())),
+    ]
+)
 
 
 def words_of(text: bytes) -> list[bytes]:
@@ -75,51 +94,40 @@ def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.
     return keys, np.bincount(at, counts, len(keys)).astype(np.int64)
 
 
-def _count_training(batches):
-    """Occurrences of grams and words in the training texts of a task."""
+def _count(batches):
+    """Grams and words of a task with their occurrences in training texts.
+
+    Grams of other texts count 0, so that the model values them as well.
+    """
+    names = ["gram", "word", "n"]
     grams: list[tuple] = []
     words: Counter = Counter()
 
     def flush():
-        if grams:
-            keys, counts = _merged(grams)
-            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.nulls(len(keys), pa.binary()), pa.array(counts)], names)
-        yield pa.RecordBatch.from_arrays(
-            [pa.nulls(len(words), pa.int64()), pa.array(words.keys(), pa.binary()), pa.array(words.values(), pa.int64())], names
-        )
+        keys, counts = _merged([(np.zeros(0, np.int64),) * 2, *grams])
+        yield pa.RecordBatch.from_arrays([pa.array(keys), pa.nulls(len(keys), pa.binary()), pa.array(counts)], names)
+        found = pa.array(words.keys(), pa.binary()), pa.array(words.values(), pa.int64())
+        yield pa.RecordBatch.from_arrays([pa.nulls(len(words), pa.int64()), *found], names)
         grams.clear()
         words.clear()
 
-    names = ["gram", "word", "n"]
     for batch in batches:
-        for start in range(0, batch.num_rows, 1024):
-            for part in slices(batch.column(0).slice(start, 1024).to_pylist()):
-                grams.append(np.unique(text_grams(part), return_counts=True))
-                for text in part:
-                    words.update(words_of(text))
-                if len(grams) == 8:
-                    grams[:] = [_merged(grams)]
-                if len(words) > 1_000_000 or len(grams[0][0]) > 4_000_000:
-                    yield from flush()
+        for start in range(0, batch.num_rows, 512):
+            held_out, texts = (c.to_pylist() for c in batch.slice(start, 512).columns)
+            for other in (False, True):
+                for part in slices([t for t, out in zip(texts, held_out, strict=True) if out == other]):
+                    keys, counts = np.unique(text_grams(part), return_counts=True)
+                    grams.append((keys, counts * (not other)))
+                    if not other:
+                        for text in part:
+                            words.update(words_of(text))
+                    if len(grams) == 8:
+                        grams[:] = [_merged(grams)]
+                    if len(words) > HELD_WORDS or len(grams[0][0]) > HELD_GRAMS:
+                        yield from flush()
     yield from flush()
 
 
-def _ask(table: pa.Table) -> pa.Table:
-    """Every gram and word in a block of texts, once."""
-    grams, words = np.zeros(0, np.int64), set()
-    for part in slices(table.column("text").to_pylist()):
-        grams = np.union1d(grams, text_grams(part))
-        words.update(*map(words_of, part))
-    block = table.column("block")[0].as_py()
-    return pa.table(
-        {
-            "block": pa.array(np.full(len(grams) + len(words), block)),
-            "gram": pa.concat_arrays([pa.array(grams), pa.nulls(len(words), pa.int64())]),
-            "word": pa.concat_arrays([pa.nulls(len(grams), pa.binary()), pa.array(list(words), pa.binary())]),
-        }
-    )
-
-
 def log_gamma(x: np.ndarray) -> np.ndarray:
     """Stirling's series for x > 0, after a shift that makes it exact to about 1e-10."""
     shift = np.prod([x + k for k in range(7)], axis=0) if x.size else x
@@ -176,6 +184,7 @@ def _subtree(table: pa.Table) -> pa.Table:
     return pa.table(
         {
             "gram": pa.concat_arrays([pa.array(gram), pa.nulls(up, pa.int64())]),
+            "n": pa.concat_arrays([table.column("n").combine_chunks(), pa.nulls(up, pa.int64())]),
             "chances": pa.concat_arrays([probabilities, pa.nulls(up, probabilities.type)]),
             "node": pa.concat_arrays([pa.nulls(rows, pa.int64()), pa.array(node)]),
             **{
@@ -201,14 +210,14 @@ def _top_of_tree(nodes: DataFrame) -> list[tuple[np.ndarray, np.ndarray]]:
 
 
 def gram_scores(grams: DataFrame) -> DataFrame:
-    """(gram, value): log10 probability of each gram's last byte after the other five.
+    """(gram, n, value): ``value`` is the log10 probability of a gram's last byte after the other five.
 
     ``grams`` has every gram to be scored and its count ``n`` in the training
     texts, 0 for those that never occur there.
     """
     trees = write_through(
         grams.groupBy(F.expr("gram >> 8 & 65535").alias("last_two")).applyInArrow(
-            _subtree, "gram long, chances array<float>, node long, zeros double, ones double, weighted double"
+            _subtree, "gram long, n long, chances array<float>, node long, zeros double, ones double, weighted double"
         )
     )
     levels = _top_of_tree(trees.where("node is not null"))
@@ -216,97 +225,127 @@ def gram_scores(grams: DataFrame) -> DataFrame:
     def finish(batches):
         for batch in batches:
             gram = batch.column(0).to_numpy()
-            chance = batch.column(1).flatten().to_numpy().reshape(-1, 8).astype(np.float64)
+            chance = batch.column(2).flatten().to_numpy().reshape(-1, 8).astype(np.float64)
             next_byte, last = (gram & 0xFF)[:, None], (gram >> 8 & 0xFF)[:, None]
             bits = np.arange(8)
             place, is_one = (next_byte | 256) >> (8 - bits), next_byte >> (7 - bits) & 1
             for (trust, one), at in zip(levels, (last << 8 | place, place), strict=True):
                 estimate = np.where(is_one == 1, one[at], 1 - one[at])
                 chance = trust[at] * estimate + (1 - trust[at]) * chance
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.log10(chance).sum(axis=1))], ["gram", "value"])
-
-    return trees.where("gram is not null").select("gram", "chances").mapInArrow(finish, "gram long, value double")
-
-
-def _score(key: tuple, texts: pa.Table, answers: pa.Table) -> pa.Table:
-    """Scores a block's texts with the values of their grams and the counts of their words."""
-    gram = answers.column("gram")
-    of_grams = answers.filter(gram.is_valid())
-    keys, values = of_grams.column("gram").to_numpy(), of_grams.column("value").to_numpy()
-    order = np.argsort(keys)
-    keys, values = keys[order], values[order]
-    of_words = answers.filter(gram.is_null())
-    times = dict(zip(of_words.column("word").to_pylist(), of_words.column("value").to_pylist(), strict=True))
-    scores, sizes, known, plain = [], [], [], []
-    for part in slices(texts.column("text").to_pylist()):
-        codes, bounds = gram_codes(part)
-        at = np.minimum(np.searchsorted(keys, codes), len(keys) - 1)
-        scores.append(np.add.reduceat(np.r_[values[at], 0.0], bounds)[::2])
-        for text in part:
-            counts = np.array([*map(times.__getitem__, words_of(text))])
-            sizes.append(len(counts))
-            known.append(np.count_nonzero(counts))
-            plain.append(np.log10(counts + 1).sum())
-    done = texts.drop_columns(["block", "text"])
-    for name, made in (("n_tokens", sizes), ("n_known", known), ("word_logs", plain), ("score", np.concatenate(scores))):
-        done = done.append_column(name, pa.array(made))
-    return done
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(np.log10(chance).sum(axis=1))], ["gram", "n", "value"])
+
+    return trees.where("gram is not null").select("gram", "n", "chances").mapInArrow(finish, "gram long, n long, value double")
+
+
+def frequent(table: DataFrame, key: str, place: Column) -> pa.Table:
+    """(key, value) of the most frequent key in each place."""
+    best = table.groupBy(place).agg(F.max_by(F.struct(key, "value"), "n").alias("best"))
+    return best.select(f"best.{key}", "best.value").toArrow()
+
+
+class Lookup:
+    """Values of frequent grams by direct addressing, and counts of frequent words."""
+
+    def __init__(self, grams: pa.Table, words: pa.Table) -> None:
+        self.keys = np.full(GRAM_PLACES, -1, np.int64)
+        self.values = np.zeros(GRAM_PLACES, np.float32)
+        codes = grams.column(0).to_numpy()
+        at = codes % GRAM_PLACES
+        self.keys[at], self.values[at] = codes, grams.column(1).to_numpy()
+        self.counts = dict(zip(words.column(0).to_pylist(), words.column(1).to_pylist(), strict=True))
+
+    def grams(self, texts: list[bytes]) -> tuple[np.ndarray, list[np.ndarray]]:
+        """Sum of the values found in each text, and its grams that the table lacks."""
+        codes, bounds = gram_codes(texts)
+        at = codes % GRAM_PLACES
+        missing = self.keys[at] != codes
+        values = self.values[at].astype(np.float64)
+        values[missing] = 0
+        sums = np.add.reduceat(values, bounds)[::2]
+        places = np.flatnonzero(missing)
+        cuts = np.searchsorted(places, bounds).reshape(-1, 2)
+        return sums, [codes[places[a:b]] for a, b in cuts]
+
+    def words(self, text: bytes) -> tuple[int, int, float, list[bytes]]:
+        """Number of words, those known and the sum of their logs, and words that the table lacks."""
+        words = words_of(text)
+        counts = np.array([*map(self.counts.get, words, repeat(0))])
+        lacking = [words[i] for i in np.flatnonzero(counts == 0)]
+        return len(words), len(words) - len(lacking), float(np.log10(counts + 1).sum()), lacking
 
 
 def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Scores every text by a model of those rows where ``training`` is true.
 
     Returns per row: doc_id, held_out, n_tokens, n_known, train_tokens,
-    base_score, score.  Texts are lower-cased (A-Z).  ``score``
-    is the log10 probability of the text and its end.  ``base_score`` is that of
-    its words and the end by their add-one shares in the training texts.  Null
-    texts are empty; without training texts every bit has an even chance.
+    base_score, score.  Texts are lower-cased (A-Z).  ``score`` is the log10
+    probability of the text and its end.  ``base_score`` is that of its words
+    and the end by their add-one shares in the training texts.  Null texts are
+    empty; without training texts every bit has an even chance.
     """
     rows = docs.select(
         F.col(doc_id).alias("doc_id"), F.coalesce(~training, F.lit(True)).alias("held_out"), F.col(text).alias("text")
     )
-    learned = rows.where(~F.col("held_out")).select("text")
     counts = write_through(
-        learned.mapInArrow(_count_training, "gram long, word binary, n long").groupBy("gram", "word").agg(F.sum("n").alias("n"))
-    )
-    total = counts.where("word is not null").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    train_tokens, vocabulary = total
-
-    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    blocks = size // BLOCK_BYTES + 1
-    dealt = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(blocks)))
-    dealt = dealt.repartition(blocks, "block")
-    asked = write_through(
-        dealt.select("block", "text").groupBy("block").applyInArrow(_ask, "block long, gram long, word binary")
-    )
-    grams = (
-        counts.where("gram is not null")
-        .select("gram", "n")
-        .union(asked.where("gram is not null").select("gram", F.lit(0)))
-        .groupBy("gram")
+        rows.select("held_out", "text")
+        .mapInArrow(_count, "gram long, word binary, n long")
+        .groupBy("gram", "word")
         .agg(F.sum("n").alias("n"))
     )
-    answers = (
-        asked.where("gram is not null")
-        .join(gram_scores(grams), "gram")
-        .select("block", "gram", F.lit(None).cast("binary").alias("word"), "value")
-        .union(
-            asked.where("word is not null")
-            .join(counts.where("word is not null").select("word", "n"), "word", "left")
-            .select("block", F.lit(None).cast("long"), "word", F.coalesce(F.col("n").cast("double"), F.lit(0.0)))
+    words = counts.where("word is not null").select("word", "n", F.col("n").alias("value"))
+    train_tokens, vocabulary = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    grams = write_through(gram_scores(counts.where("gram is not null").select("gram", "n")))
+    shared = docs.sparkSession.sparkContext.broadcast(
+        (
+            frequent(grams, "gram", F.pmod("gram", F.lit(GRAM_PLACES))),
+            frequent(words, "word", F.pmod(F.xxhash64("word"), F.lit(WORD_PLACES))),
         )
     )
-    scored = (
-        dealt.groupBy("block")
-        .cogroup(answers.groupBy("block"))
-        .applyInArrow(_score, "doc_id long, held_out boolean, n_tokens long, n_known long, word_logs double, score double")
+
+    def score(batches):
+        lookup = Lookup(*shared.value)
+        for batch in batches:
+            for start in range(0, batch.num_rows, 512):
+                some = batch.slice(start, 512)
+                sums, rare_grams, by_words = [], [], []
+                for part in slices(some.column("text").to_pylist()):
+                    found, lacking = lookup.grams(part)
+                    sums.append(found)
+                    rare_grams += lacking
+                    by_words += map(lookup.words, part)
+                sizes, known, logs, rare_words = zip(*by_words, strict=True)
+                made = [sizes, known, logs, np.concatenate(sums)]
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        some.column("doc_id"),
+                        some.column("held_out"),
+                        *map(pa.array, made),
+                        pa.array(rare_grams, pa.list_(pa.int64())),
+                        pa.array(rare_words, pa.list_(pa.binary())),
+                    ],
+                    SCORED.names,
+                )
+
+    scored = write_through(rows.mapInArrow(score, SCORED).withColumn("row", F.monotonically_increasing_id()))
+    of_grams = (
+        scored.select("row", F.explode("rare_grams").alias("gram"))
+        .join(grams.select("gram", "value"), "gram")
+        .select("row", F.col("value").alias("score"), F.lit(0).alias("known"), F.lit(0.0).alias("logs"))
+    )
+    of_words = (
+        scored.select("row", F.explode("rare_words").alias("word"))
+        .join(words.select("word", "n"), "word")
+        .select("row", F.lit(0.0), F.lit(1), F.log10(F.col("n") + 1))
     )
-    return scored.select(
+    rest = of_grams.union(of_words).groupBy("row").agg(*(F.sum(c).alias(f"more_{c}") for c in ("score", "known", "logs")))
+    more = {c: F.coalesce(f"more_{c}", F.lit(0)) for c in ("score", "known", "logs")}
+    per_token = F.log10(F.lit(float(train_tokens + vocabulary + 1)))
+    return scored.drop("rare_grams", "rare_words").join(rest, "row", "left").select(
         "doc_id",
         "held_out",
         "n_tokens",
-        "n_known",
+        (F.col("n_known") + more["known"]).alias("n_known"),
         F.lit(train_tokens).cast("long").alias("train_tokens"),
-        (F.col("word_logs") - F.col("n_tokens") * F.log10(F.lit(float(train_tokens + vocabulary + 1)))).alias("base_score"),
-        "score",
+        (F.col("word_logs") + more["logs"] - F.col("n_tokens") * per_token).alias("base_score"),
+        (F.col("score") + more["score"]).alias("score"),
     )

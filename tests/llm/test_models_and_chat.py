@@ -66,7 +66,10 @@ class Tree:
         return total
 
 
-def test_scores_equal_the_definition(documents):
+@pytest.mark.parametrize("places", [2_097_143, 7])
+def test_scores_equal_the_definition(documents, monkeypatch, places):
+    monkeypatch.setattr(context_tree, "GRAM_PLACES", places)
+    monkeypatch.setattr(context_tree, "WORD_PLACES", places)
     rng = random.Random(9)
     texts = [" ".join(rng.choice(["the", "cat", "Sat", "on", "é漢", "mat"]) for _ in range(rng.randint(1, 40))) for _ in range(30)]
     texts += [None, "", "never seen before: zq"]
