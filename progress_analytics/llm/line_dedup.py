@@ -23,8 +23,26 @@ MIN_CHARS = 16
 BROADCAST_ROWS = 1_000_000
 
 
+#: Letters whose even or odd number in a line is compared before its text.
+COUNTED_LETTERS = "etaoinsrhldcumpg"
+
+
+def _letter_marks(line: Column) -> Column:
+    """One bit per counted letter: whether the line has an odd number of them.
+
+    An edit changes two of these bits at most.
+    """
+    marks = F.lit(0)
+    for place, letter in enumerate(COUNTED_LETTERS):
+        times = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(letter), F.lit("")))
+        marks = marks.bitwiseOR(F.shiftleft(times.bitwiseAND(1), place))
+    return marks
+
+
 def _segment_keys(line: Column) -> Column:
-    """Index keys of a line (first ``EDITS + 1`` elements), then its probe keys.
+    """Index keys of a line (first ``EDITS + 1`` elements), then its other probe keys.
+
+    The index keys also find lines of the same length with the segment in place.
 
     A key is a hash of the indexed line's length, the segment's number and its
     text.  For segment i of a line shorter by d, starts that leave more than i
@@ -44,6 +62,7 @@ def _segment_keys(line: Column) -> Column:
         for shorter in range(EDITS + 1)
         for i in range(parts)
         for shift in range(max(-i, shorter - (EDITS - i)), min(i, shorter + EDITS - i) + 1)
+        if shorter or shift
     ]
     return F.array(*index, *probes)
 
@@ -64,11 +83,13 @@ def similar_lines(lines: DataFrame) -> DataFrame:
     ``lines`` has ``line`` and its hash ``line_id``.  Repeated lines are
     compared once.  Texts are fetched for candidates only.
     """
-    distinct = lines.select("line_id", _segment_keys(F.col("line")).alias("keys")).distinct()
-    keys = distinct.select("line_id", F.posexplode("keys").alias("n", "key"))
-    index = keys.where(F.col("n") <= EDITS).select("key", F.col("line_id").alias("a"))
-    probes = keys.where(F.col("n") > EDITS).select("key", F.col("line_id").alias("b"))
-    met = index.join(probes, "key").where(F.col("a") != F.col("b"))
+    line = F.col("line")
+    distinct = lines.select("line_id", _letter_marks(line).alias("marks"), _segment_keys(line).alias("keys")).distinct()
+    keys = distinct.select("line_id", "marks", F.posexplode("keys").alias("n", "key"))
+    index = keys.where(F.col("n") <= EDITS).select("key", F.col("line_id").alias("a"), F.col("marks").alias("a_marks"))
+    probes = keys.select("key", F.col("line_id").alias("b"), F.col("marks").alias("b_marks"))
+    alike = F.bit_count(F.col("a_marks").bitwiseXOR(F.col("b_marks"))) <= 2 * EDITS
+    met = index.join(probes, "key").where((F.col("a") != F.col("b")) & alike)
     pairs = write_through(met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
     if pairs.count() <= BROADCAST_ROWS // 2:

@@ -15,7 +15,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 #: Words remembered before the older half is dropped; it only bounds memory.
-REMEMBERED = 300_000
+REMEMBERED = 500_000
 JOINED = 500
 
 
@@ -35,6 +35,7 @@ class WordEncoder:
         self.with_spans = spans
         self.recent: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
+        self.marks = {m: np.array(self.tokenizer.encode(m).ids, "<u4").tobytes() for m in ",."}
 
     def ids(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
@@ -68,15 +69,31 @@ class WordEncoder:
         new = set().union(*rows).difference(self.recent)
         back = new.intersection(self.older)
         self.recent.update((word, self.older[word]) for word in back)
+        new -= back
+        # A comma or full stop behind letters is a token of its own.
+        stems = {word: word[:-1] for word in new if word[-1:] in self.marks and word[:-1].isalpha()}
+        new.difference_update(stems)
+        new.update(stem for stem in stems.values() if stem not in self.recent)
+        self._learn(new)
+        for word, stem in stems.items():
+            self.recent[word] = self._with_mark(stem, word[-1])
+        return rows
+
+    def _with_mark(self, stem: str, mark: str) -> bytes:
+        if self.with_spans:
+            end = len(stem) + 1
+            return self.recent[stem] + np.array([end, end + 1], np.int32).tobytes()
+        return self.recent[stem] + self.marks[mark]
+
+    def _learn(self, new: set[str]) -> None:
         chunks = {}
-        for word in new - back:
+        for word in new:
             chunk = word if word[:1] == "\n" else " " + word
             if len(chunk) > 1 and not chunk[1].isspace() and not chunk[-1].isspace():
                 chunks[word] = chunk
-        self._learn(list(chunks), list(chunks.values()))
-        return rows
+        self._encode(list(chunks), list(chunks.values()))
 
-    def _learn(self, words: list[str], chunks: list[str]) -> None:
+    def _encode(self, words: list[str], chunks: list[str]) -> None:
         groups = range(0, len(chunks), JOINED)
         joined = self.tokenizer.encode_batch(
             ["".join(chunks[i : i + JOINED]) for i in groups], add_special_tokens=False
