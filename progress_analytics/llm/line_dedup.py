@@ -4,13 +4,13 @@ Two lines at most ``EDITS`` edits apart, cut into one segment more than that,
 share a segment untouched, shifted by no more than the edits before it.  So
 each distinct line is indexed by its segments and the length of the line, and
 probes the index of lines as long as itself or slightly shorter with the
-substrings that such a shift allows.  Pairs that meet are checked by a banded
-edit distance.  Everything runs on built-in functions.
+substrings that such a shift allows.  Where two lines meet, the join checks them
+by a banded edit distance, so only close pairs leave it.  Everything runs on built-in functions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from progress_analytics.llm.components import connected_components
@@ -23,22 +23,6 @@ MIN_CHARS = 16
 BROADCAST_ROWS = 1_000_000
 
 
-#: Letters whose even or odd number in a line is compared before its text.
-COUNTED_LETTERS = "etaoinsrhldcumpg"
-
-
-def _letter_marks(line: Column) -> Column:
-    """One bit per counted letter: whether the line has an odd number of them.
-
-    An edit changes two of these bits at most.
-    """
-    marks = F.lit(0)
-    for place, letter in enumerate(COUNTED_LETTERS):
-        times = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(letter), F.lit("")))
-        marks = marks.bitwiseOR(F.shiftleft(times.bitwiseAND(1), place))
-    return marks
-
-
 def _segment_keys(line: Column) -> Column:
     """Index keys of a line (first ``EDITS + 1`` elements), then its other probe keys.
 
@@ -83,22 +67,27 @@ def similar_lines(lines: DataFrame) -> DataFrame:
     ``lines`` has ``line`` and its hash ``line_id``.  Repeated lines are
     compared once.  Texts are fetched for candidates only.
     """
-    line = F.col("line")
-    distinct = lines.select("line_id", _letter_marks(line).alias("marks"), _segment_keys(line).alias("keys")).distinct()
-    keys = distinct.select("line_id", "marks", F.posexplode("keys").alias("n", "key"))
-    index = keys.where(F.col("n") <= EDITS).select("key", F.col("line_id").alias("a"), F.col("marks").alias("a_marks"))
-    probes = keys.select("key", F.col("line_id").alias("b"), F.col("marks").alias("b_marks"))
-    alike = F.bit_count(F.col("a_marks").bitwiseXOR(F.col("b_marks"))) <= 2 * EDITS
-    met = index.join(probes, "key").where((F.col("a") != F.col("b")) & alike)
-    pairs = write_through(met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
-    if pairs.count() <= BROADCAST_ROWS // 2:
+    distinct = lines.select("line_id", _segment_keys(F.col("line")).alias("keys")).distinct()
+    bucket = Window.partitionBy("key")
+    keys = distinct.select("line_id", F.posexplode("keys").alias("n", "key")).withColumns(
+        {"low": F.min("line_id").over(bucket), "high": F.max("line_id").over(bucket), "first": F.min("n").over(bucket)}
+    )
+    # Few keys have two lines and one of them in the index.
+    met = keys.where((F.col("low") != F.col("high")) & (F.col("first") <= EDITS))
+    met = write_through(met.select("key", "line_id", (F.col("n") <= EDITS).alias("indexed")))
+    wanted = met.select("line_id").distinct()
+    if met.count() <= BROADCAST_ROWS:
         wanted = F.broadcast(wanted)
-    texts = lines.select("line_id", "line").join(wanted, "line_id").distinct()
-    first = texts.select(F.col("line_id").alias("a"), F.col("line").alias("first"))
-    second = texts.select(F.col("line_id").alias("b"), F.col("line").alias("second"))
-    near = F.levenshtein("first", "second", EDITS) >= 0
-    return pairs.join(first, "a").join(second, "b").where(near).select("a", "b")
+    texts = write_through(lines.select("line_id", "line").join(wanted, "line_id").distinct())
+    probes = met.join(texts, "line_id")
+    index = probes.where("indexed").select("key", F.col("line_id").alias("a"), F.col("line").alias("a_line"))
+    near = F.levenshtein("a_line", "line", EDITS) >= 0
+    return (
+        index.join(probes, "key")
+        .where((F.col("a") != F.col("line_id")) & near)
+        .select(F.least("a", "line_id").alias("a"), F.greatest("a", "line_id").alias("b"))
+        .distinct()
+    )
 
 
 def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
