@@ -22,6 +22,12 @@ TEXT_DATE_PATTERN = r"^([0-9]{4})([-/])([0-9]{1,2})\2([0-9]{1,2})$"
 
 _MICROS_PER_DAY = 86_400_000_000.0
 
+#: Serials of the years 1 to 9999; others are no dates.
+FIRST_SERIAL, END_SERIAL = -693_593.0, 2_958_466.0
+
+#: Any white space, full-width and non-breaking spaces included.
+_OUTER_SPACE = r"^[\s\p{Z}]+|[\s\p{Z}]+$"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -36,12 +42,18 @@ def nan_to_null(c: Column | str) -> Column:
 def serial_to_timestamp(serial: Column | str, day_offset: int = 0) -> Column:
     """Spreadsheet serial to ``timestamp_ntz``, rounded half-even to the microsecond.
 
-    ``day_offset`` is added to the serial first; null and NaN give null.
+    ``day_offset`` is added to the serial first; null, NaN and days outside the
+    years 1 to 9999 give null.
     """
-    s = _col(serial)
-    micros = F.rint((s + F.lit(float(day_offset))) * F.lit(_MICROS_PER_DAY)).cast("long")
-    ts = F.timestamp_add("MICROSECOND", micros, F.lit(SERIAL_EPOCH).cast("timestamp_ntz"))
-    return F.when(s.isNotNull() & ~F.isnan(s), ts)
+    days = _col(serial) + F.lit(float(day_offset))
+    days = F.when((days >= FIRST_SERIAL) & (days < END_SERIAL), days)
+    micros = F.rint(days * F.lit(_MICROS_PER_DAY)).cast("long")
+    return F.timestamp_add("MICROSECOND", micros, F.lit(SERIAL_EPOCH).cast("timestamp_ntz"))
+
+
+def trim_all(text: Column | str) -> Column:
+    """Text without surrounding white space of any kind."""
+    return F.regexp_replace(_col(text), _OUTER_SPACE, "")
 
 
 def parse_text_date(text: Column | str) -> Column:
@@ -50,7 +62,7 @@ def parse_text_date(text: Column | str) -> Column:
     Surrounding white space is ignored; the date must exist in the calendar.
     Numbers typed as text, day-first dates and other notes give null.
     """
-    t = F.trim(_col(text))
+    t = trim_all(text)
     year = F.regexp_extract(t, TEXT_DATE_PATTERN, 1)
     month = F.regexp_extract(t, TEXT_DATE_PATTERN, 3)
     day = F.regexp_extract(t, TEXT_DATE_PATTERN, 4)
@@ -75,5 +87,5 @@ def is_bad_date_text(date_num: Column | str = "date_num", date_text: Column | st
     num = _col(date_num)
     text = _col(date_text)
     no_serial = num.isNull() | F.isnan(num)
-    has_text = F.coalesce(F.length(F.trim(text)) > 0, F.lit(False))
+    has_text = F.coalesce(F.length(trim_all(text)) > 0, F.lit(False))
     return no_serial & has_text & parse_text_date(text).isNull()

@@ -65,14 +65,14 @@ def trim_trailing_blanks(rows: DataFrame, metrics: list[str]) -> DataFrame:
     """Drop each series' rows after its last row holding any metric.
 
     Earlier blank rows stay; a date alone is not data; a series without data
-    keeps nothing.  Adds ``has_data``.  The per-series cut-off is a partial
-    aggregate, so a very long series costs no more than its share of rows.
+    keeps nothing.  Adds ``has_data``.  Only blank rows are joined to their
+    series' cut-off; rows with data always stay and are never gathered by series.
     """
     flagged = rows.withColumn("has_data", has_any(metrics))
-    last = flagged.groupBy("series").agg(
-        F.max(F.when(F.col("has_data"), F.col("seq"))).alias("_last_seq")
-    )
-    return flagged.join(last, "series").filter(F.col("seq") <= F.col("_last_seq")).drop("_last_seq")
+    filled = flagged.filter("has_data")
+    last = filled.groupBy("series").agg(F.max("seq").alias("_last_seq"))
+    inner = flagged.filter(~F.col("has_data")).join(last, "series").filter(F.col("seq") < F.col("_last_seq"))
+    return filled.unionByName(inner.drop("_last_seq"))
 
 
 def current_trimmed(tables: LogTables, table_name: str) -> DataFrame:

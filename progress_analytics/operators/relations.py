@@ -72,7 +72,9 @@ def correlation_matrix(typing_log: DataFrame) -> DataFrame:
             key = f"{TYPING_METRICS[i]}_{TYPING_METRICS[j]}"
             n = F.col(f"n_{key}")
             denom = F.sqrt(F.col(f"sxx_{key}") * F.col(f"syy_{key}"))
-            corr = F.when((n >= 2) & (denom > 0), F.col(f"sxy_{key}") / denom)
+            # Rounding must not carry a value beyond 1, nor a column's own one off it.
+            value = F.lit(1.0) if a == b else F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col(f"sxy_{key}") / denom))
+            corr = F.when((n >= 2) & (denom > 0), value)
             cells.append(
                 F.struct(
                     names[a].alias("metric_a"),

@@ -96,7 +96,7 @@ def log_clusters(typing_log: DataFrame, k: int = 3, restarts: int = 10, seed: in
 
 def course_importance(typing_log: DataFrame) -> DataFrame:
     frame = relations.typing_frame(typing_log)
-    out = tree.tree_importance(frame, ["course"], ["x1", "accuracy"], "score", small_groups=True)
+    out = tree.tree_importance(frame, ["course"], ["x1", "accuracy"], "score")
     return out
 
 

@@ -176,3 +176,14 @@ def test_null_newest_value_ranks_first(spark):
     log = logs.speed_log(tables(spark, speed=rows))
     got = {r.metric: (r.value, r.rank) for r in recency.latest_rank(log).filter("recency = 1").collect()}
     assert got["score"] == (None, 1)
+
+
+def test_impossible_serials_are_no_dates(spark):
+    values = [1e12, -1e12, float("inf"), float("nan"), None, 2958466.0]
+    df = spark.createDataFrame([(v,) for v in values], "s double")
+    assert [r.a for r in df.select(serial_to_timestamp("s", 0).alias("a")).collect()] == [None] * len(values)
+
+
+def test_any_white_space_around_a_date_is_ignored(spark):
+    df = spark.createDataFrame([("\t2024-01-05\n",), ("\u30002024/1/5\u00a0",)], "t string")
+    assert [str(r.a) for r in df.select(parse_text_date("t").alias("a")).collect()] == ["2024-01-05 00:00:00"] * 2

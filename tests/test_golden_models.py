@@ -176,7 +176,7 @@ def test_tree_importance_close_to_exact_tree(spark):
         b = float(rng.randint(850, 1000)) / 10
         rows.append(("g", a, b, float(round(a * 8 - (100 - b) * 40 + rng.gauss(0, 80)))))
     df = spark.createDataFrame(rows, "g string, a double, b double, y double")
-    got = {r.feature: r.importance for r in tree.tree_importance(df, ["g"], ["a", "b"], "y", small_groups=True).collect()}
+    got = {r.feature: r.importance for r in tree.tree_importance(df, ["g"], ["a", "b"], "y").collect()}
     X = np.array([[r[1], r[2]] for r in rows])
     y = np.array([r[3] for r in rows], dtype=float)
     gains = _exact_tree_gains(X, y)
@@ -185,6 +185,33 @@ def test_tree_importance_close_to_exact_tree(spark):
     assert got["b"] == pytest.approx(exact[1], abs=0.05)
 
 
+def test_tree_splits_off_rare_outliers(spark):
+    """One value in a thousand typed ten times too high must not share a part with ordinary ones."""
+    rng = random.Random(11)
+    rows = []
+    for i in range(3000):
+        a, b = rng.randint(150, 500) * (10 if i % 1000 == 0 else 1), rng.randint(850, 1000) / 10
+        rows.append(("g", float(a), b, a * 8 - (100 - b) * 20))
+    df = spark.createDataFrame(rows, "g string, a double, b double, y double")
+    got = {r.feature: r.importance for r in tree.tree_importance(df, ["g"], ["a", "b"], "y").collect()}
+    gains = _exact_tree_gains(np.array([r[1:3] for r in rows]), np.array([r[3] for r in rows]))
+    assert got["a"] == pytest.approx(gains[0] / gains.sum(), abs=0.01)
+
+
+def test_correlations_stay_within_one(spark):
+    rng = random.Random(12)
+    rows = []
+    for k in range(200):
+        low = rng.random() * 1e6
+        rows += [(f"{k}/drill", "drill", "speed", i, low + i * 0.1, (low + i * 0.1) * 3, 97.3 + i / 7) for i in range(3)]
+    log = spark.createDataFrame(rows, "series string, course string, profile string, seq long, speed double, score double, accuracy double")
+    log = log.selectExpr("*", "cast(null as bigint) volume", "cast(null as double) duration", "cast(null as timestamp_ntz) ts", "1L learner_id")
+    cells = relations.correlation_matrix(log).collect()
+    assert len(cells) == 1800
+    assert all(-1 <= c["corr"] <= 1 for c in cells)
+    assert all(c["corr"] == 1 for c in cells if c.metric_a == c.metric_b)
+
+
 def test_cluster_reports(spark, typing):
     clusters = kmeans.assign_clusters(
         relations.typing_frame(typing),
