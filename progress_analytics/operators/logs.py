@@ -86,10 +86,31 @@ def _courses(tables: LogTables) -> DataFrame:
     return F.broadcast(tables.courses.select("course", "profile", "seconds"))
 
 
+def derived_metrics(profile: str) -> dict[str, Column]:
+    """Metrics of a built-in profile as expressions over its sheet cells and the course's ``seconds``."""
+    if profile == "duration":
+        return {"duration": nan_to_null("duration")}
+    if profile == "speed":
+        return {
+            "speed": nan_to_null("speed"),
+            "score": nan_to_null("score"),
+            "accuracy": ratio_to_percent(nan_to_null("accuracy_ratio")),
+        }
+    seconds = F.coalesce(F.col("seconds"), F.lit(DEFAULT_DRILL_SECONDS))
+    return {
+        "volume": F.col("correct"),
+        "score": net_rate_score("correct", "misses", seconds),
+        "accuracy": accuracy_pct("correct", "misses"),
+    }
+
+
+def _with_metrics(profile: str) -> list[Column]:
+    return [value.alias(name) for name, value in derived_metrics(profile).items()]
+
+
 def keystroke_log(tables: LogTables, day_offset: int = SHEET_DAY_OFFSET) -> DataFrame:
     """Keystroke logs: volume = correct keys, accuracy and net-rate score derived."""
     rows = current_trimmed(tables, "keystroke_rows").join(_courses(tables), "course", "left")
-    seconds = F.coalesce(F.col("seconds"), F.lit(DEFAULT_DRILL_SECONDS))
     return rows.select(
         "series",
         learner_of("series").alias("learner_id"),
@@ -97,9 +118,7 @@ def keystroke_log(tables: LogTables, day_offset: int = SHEET_DAY_OFFSET) -> Data
         F.coalesce(F.col("profile"), F.lit("keystroke")).alias("profile"),
         "seq",
         parse_sheet_date("date_num", "date_text", day_offset).alias("ts"),
-        F.col("correct").alias("volume"),
-        net_rate_score("correct", "misses", seconds).alias("score"),
-        accuracy_pct("correct", "misses").alias("accuracy"),
+        *_with_metrics("keystroke"),
     )
 
 
@@ -113,9 +132,7 @@ def speed_log(tables: LogTables, day_offset: int = SHEET_DAY_OFFSET) -> DataFram
         F.coalesce(F.col("profile"), F.lit("speed")).alias("profile"),
         "seq",
         parse_sheet_date("date_num", "date_text", day_offset).alias("ts"),
-        nan_to_null("speed").alias("speed"),
-        nan_to_null("score").alias("score"),
-        ratio_to_percent(nan_to_null("accuracy_ratio")).alias("accuracy"),
+        *_with_metrics("speed"),
     )
 
 
@@ -133,7 +150,7 @@ def study_log(tables: LogTables, day_offset: int = SHEET_DAY_OFFSET) -> DataFram
         F.coalesce(F.col("profile"), F.lit("duration")).alias("profile"),
         "seq",
         parse_sheet_date("date_num", "date_text", day_offset).alias("ts"),
-        nan_to_null("duration").alias("duration"),
+        *_with_metrics("duration"),
     )
 
 

@@ -13,12 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from progress_analytics.functions.dates import SHEET_DAY_OFFSET, parse_sheet_date, serial_to_timestamp
-from progress_analytics.operators import logs, periods, recency, relations, reports
-from progress_analytics.plans import jobs
-from progress_analytics.plans.checkpoints import ensure_checkpoint_dir
+from progress_analytics.operators import logs, periods, recency, relations, reports, trends
+from progress_analytics.operators.workbook_logs import BUILT_IN_HEADERS, LogFormat, own_format_log
+from progress_analytics.plans import jobs, workbook_jobs
+from progress_analytics.plans.checkpoints import ensure_checkpoint_dir, write_through
 from progress_analytics.sources import current
 from progress_analytics.sources.sheets import distinct_serials
 from progress_analytics.sources.tables import load_tables, read_table
+from progress_analytics.sources.workbooks import scan_sheets, sheet_time
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
@@ -254,6 +256,14 @@ def trend_series(spark: SparkSession, root: str) -> DataFrame:
     return reports.trend_series(_log(spark, root))
 
 
+def progress_trend(spark: SparkSession, root: str) -> DataFrame:
+    return trends.progress_trend(_log(spark, root))
+
+
+def study_time_and_typing(spark: SparkSession, root: str) -> DataFrame:
+    return trends.study_time_and_typing(_log(spark, root))
+
+
 def log_catalog(spark: SparkSession, root: str) -> DataFrame:
     t = load_tables(spark, root)
     raw = None
@@ -284,3 +294,38 @@ def analysis_job(spark: SparkSession, root: str) -> DataFrame:
 
 def publish_report_tables(spark: SparkSession, root: str) -> DataFrame:
     return jobs.publish_report_tables(spark, load_tables(spark, root), scratch_dir(spark, "published"), "reset")
+
+
+# Workbook files -----------------------------------------------------------------------------------------
+
+#: A typing drill on the number pad, as one group of learners logs it.
+NUMPAD_FORMAT = LogFormat(
+    sheet="numpad_60",
+    headers={"Digits": "digits", "Errors": "errors", "Minutes": "minutes"},
+    metrics={
+        "volume": F.expr("digits"),
+        "score": F.expr("try_divide(digits - errors, minutes)"),
+        "accuracy": F.expr("try_divide(digits - errors, digits) * 100"),
+    },
+)
+
+
+def scan_workbook_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every sheet row of every readable file, with its time and the metric columns known."""
+    files = read_table(spark, root, "workbook_files")
+    return scan_sheets(files, BUILT_IN_HEADERS, ["file_id"]).withColumn("ts", sheet_time())
+
+
+def ingest_workbook_files(spark: SparkSession, root: str) -> DataFrame:
+    files, courses = read_table(spark, root, "workbook_files"), read_table(spark, root, "practice_courses")
+    return workbook_jobs.ingest_workbook_files(files, courses, scratch_dir(spark, "workbook-ingest"))
+
+
+def user_defined_format(spark: SparkSession, root: str) -> DataFrame:
+    log = write_through(own_format_log(read_table(spark, root, "workbook_files"), NUMPAD_FORMAT))
+    return reports.metric_summary(log)
+
+
+def workbook_report_job(spark: SparkSession, root: str) -> DataFrame:
+    files, courses = read_table(spark, root, "workbook_files"), read_table(spark, root, "practice_courses")
+    return workbook_jobs.workbook_report_job(files, courses, scratch_dir(spark, "workbook-reports"))

@@ -17,8 +17,11 @@ from progress_analytics.sources.current import quarantine_bad_dates
 from progress_analytics.sources.tables import LogTables
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    writer = df.write.mode("overwrite").format("parquet")
+def write_table(
+    df: DataFrame, path: str, partition_by: list[str] | None = None, partitions: str = "static"
+) -> None:
+    """Overwrites the table at ``path``; with ``partitions="dynamic"`` only the partitions that ``df`` has."""
+    writer = df.write.mode("overwrite").format("parquet").option("partitionOverwriteMode", partitions)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
@@ -52,8 +55,7 @@ REPORT_TABLES = ["summary", "weekly_stats", "monthly_stats", "trend_series", "ti
 def progress_report_job(spark: SparkSession, tables: LogTables, out_dir: str) -> DataFrame:
     """The report run: summary of every log, with period, trend and timeline tables.
 
-    Yearly statistics of study logs are computed for the summary's callers but,
-    as in the original report, not written.  Returns the stored summary.
+    Yearly statistics are no part of this report.  Returns the stored summary.
     """
     _discard(spark, out_dir, REPORT_TABLES)
     log = logs.canonical_log(tables).persist()
@@ -156,13 +158,8 @@ def publish_report_tables(
         ),
     }
     overwrite = "static" if mode == "reset" else "dynamic"
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", overwrite)
-    try:
-        for name, df in computed.items():
-            write_table(df, f"{out_dir}/{name}", ["course"])
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    for name, df in computed.items():
+        write_table(df, f"{out_dir}/{name}", ["course"], overwrite)
     log.unpersist()
     stored = [
         spark.read.parquet(f"{out_dir}/{name}").groupBy("course").agg(F.count(F.lit(1)).alias("row_count"))

@@ -79,6 +79,16 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
+RAW_SCHEMAS["workbook_files"] = T.StructType(
+    [
+        T.StructField("file_id", T.LongType(), False),
+        T.StructField("learner_id", T.LongType(), False),
+        T.StructField("file_name", T.StringType(), True),
+        T.StructField("uploaded_at", T.TimestampNTZType(), False),
+        T.StructField("content", T.BinaryType(), True),
+    ]
+)
+
 #: The three sheet-row tables and the log format each one carries.
 ROW_TABLES = {"study_rows": "duration", "speed_rows": "speed", "keystroke_rows": "keystroke"}
 

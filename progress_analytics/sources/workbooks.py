@@ -1,15 +1,13 @@
-"""Reading uploaded workbook files (.xlsx) into sheet rows.
+"""Reading and writing workbook files (.xlsx) held in a table or a folder.
 
 An .xlsx file is a zip archive of XML parts: the workbook part names the
-sheets, each sheet part holds its rows, and text cells usually point into a
-shared-strings part.  Files are read with Spark's ``binaryFile`` source and
-decoded on the executors, one file per task slot, so parallelism comes from
-the number of files (a single workbook cannot be split).
-
-The first row of a sheet is its header.  Column A holds the date cell; other
-columns are matched by their header text, so column order does not matter and
-extra columns are ignored.  Output: one row per sheet row after the header,
-with the sheet row number as ``seq``.
+sheets, each sheet part holds its rows, and text cells may point into a
+shared-strings part.  A date is a plain number whose cell style has a date
+format, so styles are read too.  Executors decode the files row by row; a
+single file can't be split, so parallelism comes from the number of files.
+
+Files come as a DataFrame with a binary ``content`` column and any key
+columns; :func:`files_in_folder` makes one from a folder.
 """
 
 from __future__ import annotations
@@ -17,149 +15,302 @@ from __future__ import annotations
 import io
 import re
 import zipfile
-from collections.abc import Iterator
+import zlib
+from collections.abc import Iterable, Iterator
+from datetime import datetime
 from xml.etree import ElementTree
+from xml.parsers import expat
+from xml.sax.saxutils import escape, quoteattr
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
+
+from progress_analytics.functions.dates import parse_sheet_date, serial_to_timestamp
 
-_NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
-_REL_NS = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
-_CELL_REF = re.compile(r"^([A-Z]+)([0-9]+)$")
+MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+PACKAGE = "http://schemas.openxmlformats.org/package/2006"
+_M = f"{{{MAIN}}}"
+_REFERENCE = re.compile(r"([A-Z]+)([0-9]+)")
+#: Built-in number formats that show a date or a time.
+DATE_FORMATS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
+#: Parts of a format code that are shown as they are, or name a colour or language.
+_LITERAL = re.compile(r'"[^"]*"|\\.|_.|\*.|\[(?![hms]+\])[^\]]*\]', re.IGNORECASE)
+#: What a damaged or foreign file raises.
+UNREADABLE = (zipfile.BadZipFile, ElementTree.ParseError, expat.ExpatError, KeyError, ValueError, IndexError,
+              AttributeError, EOFError, OSError, RuntimeError, NotImplementedError, TypeError, zlib.error)
+#: Rows handed to Spark at a time.
+BATCH_ROWS = 20_000
 
 
-def _column_index(letters: str) -> int:
-    n = 0
-    for ch in letters:
-        n = n * 26 + (ord(ch) - 64)
-    return n - 1
+class DateSerial(float):
+    """Number of a cell that is formatted as a date."""
 
 
 def _text_of(node) -> str:
-    # Rich text keeps its runs in <r><t>; phonetic hints (<rPh>) are not part of the value.
-    parts = [t.text or "" for t in node.findall("m:t", _NS)]
-    parts += [t.text or "" for r in node.findall("m:r", _NS) for t in r.findall("m:t", _NS)]
-    return "".join(parts)
-
-
-def _shared_strings(z: zipfile.ZipFile) -> list[str]:
-    try:
-        root = ElementTree.fromstring(z.read("xl/sharedStrings.xml"))
-    except KeyError:
-        return []
-    return [_text_of(si) for si in root.findall("m:si", _NS)]
-
-
-def _sheet_parts(z: zipfile.ZipFile) -> list[tuple[str, str]]:
-    """(sheet name, part path) in workbook order."""
-    wb = ElementTree.fromstring(z.read("xl/workbook.xml"))
-    rels = ElementTree.fromstring(z.read("xl/_rels/workbook.xml.rels"))
-    targets = {r.get("Id"): r.get("Target") for r in rels}
-    out = []
-    for sheet in wb.find("m:sheets", _NS):
-        target = targets[sheet.get(_REL_NS)].lstrip("/")
-        out.append((sheet.get("name"), target if target.startswith("xl/") else f"xl/{target}"))
-    return out
-
-
-def _cells(row, strings: list[str]) -> dict[int, object]:
-    """Column index -> float or str for one <row>."""
-    out = {}
-    for pos, c in enumerate(row.findall("m:c", _NS)):
-        ref = c.get("r")
-        m = _CELL_REF.match(ref) if ref else None
-        col = _column_index(m.group(1)) if m else pos
-        kind = c.get("t")
-        v = c.find("m:v", _NS)
+    # Rich text has several runs; phonetic guides (rPh) are not part of the value.
+    return "".join(t.text or "" for path in (f"{_M}t", f"{_M}r/{_M}t") for t in node.findall(path))
+
+
+class Workbook:
+    """One .xlsx file: sheet names and the cells of each sheet."""
+
+    def __init__(self, content: bytes | None) -> None:
+        self.zip = zipfile.ZipFile(io.BytesIO(content or b""))
+        book = ElementTree.fromstring(self.zip.read("xl/workbook.xml"))
+        links = ElementTree.fromstring(self.zip.read("xl/_rels/workbook.xml.rels"))
+        targets = {link.get("Id"): link.get("Target") for link in links}
+        self.parts = {}
+        for sheet in book.iter(f"{_M}sheet"):
+            target = targets[sheet.get(f"{{{LINKS}}}id")]
+            self.parts[sheet.get("name")] = target[1:] if target.startswith("/") else f"xl/{target}"
+        self.strings = [_text_of(item) for item in self._part("xl/sharedStrings.xml").findall(f"{_M}si")]
+        self.date_styles = self._date_styles()
+
+    def _part(self, name: str) -> ElementTree.Element:
+        present = name in self.zip.namelist()
+        return ElementTree.fromstring(self.zip.read(name)) if present else ElementTree.Element("none")
+
+    def _date_styles(self) -> set[int]:
+        styles = self._part("xl/styles.xml")
+        dates = set(DATE_FORMATS)
+        for custom in styles.iter(f"{_M}numFmt"):
+            code = _LITERAL.sub("", custom.get("formatCode", ""))
+            if re.search("[ymdhs]", code.replace("General", ""), re.IGNORECASE):
+                dates.add(int(custom.get("numFmtId")))
+        formats = styles.findall(f"{_M}cellXfs/{_M}xf")
+        return {place for place, style in enumerate(formats) if int(style.get("numFmtId", 0)) in dates}
+
+    def check(self) -> None:
+        """Raises unless every sheet is complete, well-formed XML."""
+        for part in self.parts.values():
+            with self.zip.open(part) as source:
+                expat.ParserCreate().ParseFile(source)
+
+    def _value(self, cell) -> float | str | None:
+        kind = cell.get("t", "n")
         if kind == "inlineStr":
-            node = c.find("m:is", _NS)
-            out[col] = _text_of(node) if node is not None else ""
-        elif v is None or v.text is None:
-            continue
-        elif kind == "s":
-            out[col] = strings[int(v.text)]
-        elif kind in ("str", "e"):
-            out[col] = v.text
-        elif kind == "b":
-            out[col] = float(v.text)
-        else:
-            try:
-                out[col] = float(v.text)
-            except ValueError:
-                out[col] = v.text
-    return out
-
-
-def decode_workbook(content: bytes, columns: list[str], sheets: list[str] | None = None) -> Iterator[dict]:
-    """Sheet rows of one .xlsx file, columns matched by header text."""
-    with zipfile.ZipFile(io.BytesIO(content)) as z:
-        strings = _shared_strings(z)
-        for name, part in _sheet_parts(z):
-            if sheets is not None and name not in sheets:
-                continue
-            root = ElementTree.fromstring(z.read(part))
-            data = root.find("m:sheetData", _NS)
-            if data is None:
-                continue
-            header: dict[str, int] | None = None
-            for pos, row in enumerate(data.findall("m:row", _NS)):
-                number = int(row.get("r") or pos + 1)
-                cells = _cells(row, strings)
-                if header is None:
-                    header = {str(v).strip(): k for k, v in cells.items() if k > 0}
+            node = cell.find(f"{_M}is")
+            return None if node is None else _text_of(node)
+        text = cell.findtext(f"{_M}v")
+        if not text:
+            return None
+        if kind == "s":
+            return self.strings[int(text)]
+        if kind == "d":
+            moment = datetime.fromisoformat(text).replace(tzinfo=None)
+            return DateSerial((moment - datetime(1899, 12, 30)).total_seconds() / 86400)
+        if kind != "n":
+            return text
+        return (DateSerial if int(cell.get("s", 0)) in self.date_styles else float)(text)
+
+    def rows(self, sheet: str) -> Iterator[tuple[int, dict[int, float | str]]]:
+        """(row number, {column number: value}) of the rows stored; both count from 1."""
+        number = 0
+        with self.zip.open(self.parts[sheet]) as source:
+            parents = []
+            for event, node in ElementTree.iterparse(source, events=("start", "end")):
+                if event == "start":
+                    parents.append(node)
                     continue
-                date = cells.get(0)
-                record = {
-                    "sheet": name,
-                    "seq": number,
-                    "date_num": date if isinstance(date, float) else None,
-                    "date_text": date if isinstance(date, str) else None,
-                }
-                for c in columns:
-                    v = cells.get(header.get(c, -1))
-                    record[c] = v if isinstance(v, float) else None
-                yield record
-
-
-def scan_workbooks(
-    spark: SparkSession,
-    path: str,
-    columns: list[str],
-    sheets: list[str] | None = None,
-    glob: str = "*.xlsx",
-) -> DataFrame:
-    """All sheet rows of the workbook files under ``path``.
+                parents.pop()
+                if node.tag != f"{_M}row":
+                    continue
+                number, column, cells = int(node.get("r", number + 1)), 0, {}
+                for cell in node.findall(f"{_M}c"):
+                    column += 1
+                    if place := _REFERENCE.fullmatch(cell.get("r", "")):
+                        column = 0
+                        for letter in place[1]:
+                            column = column * 26 + ord(letter) - 64
+                    value = self._value(cell)
+                    if value is not None:
+                        cells[column] = value
+                yield number, cells
+                parents[-1].clear()
 
-    Columns: file, sheet, seq, date_num, date_text, then one double per
-    requested header in ``columns`` (null where the sheet lacks that header).
+
+def sheet_records(
+    book: Workbook, sheet: str, columns: dict[str, str], header_row: int = 1, last_row: int | None = None
+) -> Iterator[dict]:
+    """Rows below the header up to the last one with a date or a wanted value.
+
+    Blank rows in between are part of the sheet and are returned, whether the
+    file stores them or not.
     """
-    schema = T.StructType(
-        [
-            T.StructField("file", T.StringType()),
-            T.StructField("sheet", T.StringType()),
-            T.StructField("seq", T.LongType()),
-            T.StructField("date_num", T.DoubleType()),
-            T.StructField("date_text", T.StringType()),
-            *[T.StructField(c, T.DoubleType()) for c in columns],
-        ]
-    )
-    names = [f.name for f in schema.fields]
+    places: dict[str, int] = {}
+    done = header_row
+    for number, cells in book.rows(sheet):
+        if number == header_row:
+            for column, text in cells.items():
+                if column > 1 and str(text).strip() in columns:
+                    places.setdefault(columns[str(text).strip()], column)
+        if number <= header_row or (last_row and number > last_row):
+            continue
+        values = {name: cells.get(column) for name, column in places.items()}
+        values = {name: float(value) for name, value in values.items() if isinstance(value, float)}
+        date = cells.get(1)
+        if not values and date is None:
+            continue
+        for blank in range(done + 1, number):
+            yield {"sheet": sheet, "seq": blank}
+        done = number
+        yield {
+            "sheet": sheet,
+            "seq": number,
+            "date_num": float(date) if isinstance(date, float) else None,
+            "date_text": date if isinstance(date, str) else None,
+            "is_date": isinstance(date, DateSerial),
+            **values,
+        }
+
+
+def _decode(files: DataFrame, keys: list[str], fields: str, records) -> DataFrame:
+    """``keys`` and ``fields`` of the records that ``records(file row)`` gives for each file."""
+    made = T.StructType.fromDDL(fields)
+    schema = T.StructType([files.schema[key] for key in keys] + made.fields)
+    names = made.fieldNames()
+
+    target = to_arrow_schema(schema)
+
+    def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+        def pack(origin: pa.RecordBatch, rows: list[dict]) -> pa.RecordBatch:
+            repeated = origin.take(pa.array([0] * len(rows), pa.int64()))
+            known = [repeated.column(key).cast(target.field(key).type) for key in keys]
+            new = [pa.array([row.get(name) for row in rows], target.field(name).type) for name in names]
+            return pa.RecordBatch.from_arrays(known + new, names=keys + names)
 
-    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = []
-            for file, content in zip(batch["path"], batch["content"]):
-                for record in decode_workbook(bytes(content), columns, sheets):
-                    record["file"] = file
-                    out.append(record)
-            yield pd.DataFrame(out, columns=names)
-
-    files = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", glob)
-        .option("recursiveFileLookup", "true")
-        .load(path)
-        .select("path", "content")
+            for place in range(batch.num_rows):
+                origin, rows = batch.slice(place, 1), []
+                for row in records(origin.to_pylist()[0]):
+                    rows.append(row)
+                    if len(rows) == BATCH_ROWS:
+                        yield pack(origin, rows)
+                        rows = []
+                if rows:
+                    yield pack(origin, rows)
+
+    return files.mapInArrow(decode, schema)
+
+
+def files_in_folder(spark: SparkSession, path: str, glob: str = "*.xlsx") -> DataFrame:
+    """(file, content) of the workbook files under ``path``, folders below it included."""
+    reader = spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", "true")
+    return reader.load(path).select(F.col("path").alias("file"), "content")
+
+
+def list_sheets(files: DataFrame, keys: list[str]) -> DataFrame:
+    """``keys``, ``sheet`` and ``error``: a row per sheet, or one with the error of an unreadable file."""
+
+    def records(row: dict) -> Iterator[dict]:
+        try:
+            book = Workbook(row["content"])
+            book.check()
+        except UNREADABLE as error:
+            return iter([{"error": f"{type(error).__name__}: {error}"}])
+        return iter([{"sheet": name} for name in book.parts])
+
+    return _decode(files.select(*keys, "content"), keys, "sheet string, error string", records)
+
+
+def scan_sheets(
+    files: DataFrame,
+    columns: dict[str, str],
+    keys: list[str],
+    wanted: str | None = None,
+    header_row: int = 1,
+    last_row: int | None = None,
+) -> DataFrame:
+    """Sheet rows of workbook files: ``keys``, sheet, seq, date_num, date_text, is_date and the metrics.
+
+    ``columns`` maps header texts to output names, so neither the order of
+    columns nor further ones matter; column A holds the date.  ``wanted`` names
+    a column of ``files`` with the sheets to read (all by default).  Unreadable
+    files give no rows; :func:`list_sheets` reports them.
+    """
+
+    def records(row: dict) -> Iterator[dict]:
+        try:
+            book = Workbook(row["content"])
+            book.check()
+        except UNREADABLE:
+            return
+        for sheet in book.parts if wanted is None else [name for name in book.parts if name in row[wanted]]:
+            yield from sheet_records(book, sheet, columns, header_row, last_row)
+
+    metrics = "".join(f", `{name}` double" for name in dict.fromkeys(columns.values()))
+    fields = f"sheet string, seq bigint, date_num double, date_text string, is_date boolean{metrics}"
+    return _decode(files.select(*keys, "content", *([wanted] if wanted else [])), keys, fields, records)
+
+
+def sheet_time() -> Column:
+    """Time axis of scanned rows: dates count as they stand, plain numbers follow the logs' own convention."""
+    return F.when(F.col("is_date"), serial_to_timestamp("date_num")).otherwise(parse_sheet_date())
+
+
+def read_cells(files: DataFrame, keys: list[str]) -> DataFrame:
+    """Every non-empty cell: ``keys``, sheet, row_no, col_no, and its number or text."""
+
+    def records(row: dict) -> Iterator[dict]:
+        book = Workbook(row["content"])
+        for sheet in book.parts:
+            for number, cells in book.rows(sheet):
+                for column, value in cells.items():
+                    kind = "number" if isinstance(value, float) else "text"
+                    yield {"sheet": sheet, "row_no": number, "col_no": column, kind: value}
+
+    fields = "sheet string, row_no bigint, col_no bigint, number double, text string"
+    return _decode(files.select(*keys, "content"), keys, fields, records)
+
+
+def _letters(column: int) -> str:
+    letters = ""
+    while column:
+        column, rest = divmod(column - 1, 26)
+        letters = chr(65 + rest) + letters
+    return letters
+
+
+def _cell_xml(row: int, column: int, value: float | str) -> str:
+    place = f"{_letters(column)}{row}"
+    if isinstance(value, str):
+        return f'<c r="{place}" t="inlineStr"><is><t xml:space="preserve">{escape(value)}</t></is></c>'
+    return f'<c r="{place}"><v>{value!r}</v></c>'
+
+
+def workbook_bytes(sheets: dict[str, dict[tuple[int, int], float | str]]) -> bytes:
+    """An .xlsx file with the given cells, {sheet: {(row, column): value}}, both from 1."""
+    numbered = list(enumerate(sheets.items(), start=1))
+    names = "".join(f'<sheet name={quoteattr(name)} sheetId="{i}" r:id="rId{i}"/>' for i, (name, _) in numbered)
+    links = "".join(
+        f'<Relationship Id="rId{i}" Type="{LINKS}/worksheet" Target="worksheets/sheet{i}.xml"/>' for i, _ in numbered
+    )
+    kind = "application/vnd.openxmlformats-officedocument.spreadsheetml"
+    types = "".join(
+        f'<Override PartName="/xl/worksheets/sheet{i}.xml" ContentType="{kind}.worksheet+xml"/>' for i, _ in numbered
     )
-    return files.mapInPandas(decode, schema)
+    parts = {
+        "[Content_Types].xml": f'<Types xmlns="{PACKAGE}/content-types"><Default Extension="rels" '
+        'ContentType="application/vnd.openxmlformats-package.relationships+xml"/>'
+        f'<Override PartName="/xl/workbook.xml" ContentType="{kind}.sheet.main+xml"/>{types}</Types>',
+        "_rels/.rels": f'<Relationships xmlns="{PACKAGE}/relationships">'
+        f'<Relationship Id="rId1" Type="{LINKS}/officeDocument" Target="xl/workbook.xml"/></Relationships>',
+        "xl/workbook.xml": f'<workbook xmlns="{MAIN}" xmlns:r="{LINKS}"><sheets>{names}</sheets></workbook>',
+        "xl/_rels/workbook.xml.rels": f'<Relationships xmlns="{PACKAGE}/relationships">{links}</Relationships>',
+    }
+    for i, (_, cells) in numbered:
+        rows: dict[int, list[str]] = {}
+        for (row, column), value in sorted(cells.items()):
+            rows.setdefault(row, []).append(_cell_xml(row, column, value))
+        body = "".join(f'<row r="{row}">{"".join(found)}</row>' for row, found in rows.items())
+        parts[f"xl/worksheets/sheet{i}.xml"] = f'<worksheet xmlns="{MAIN}"><sheetData>{body}</sheetData></worksheet>'
+    target = io.BytesIO()
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as archive:
+        for name, xml in parts.items():
+            archive.writestr(name, f'<?xml version="1.0" encoding="UTF-8" standalone="yes"?>{xml}')
+    return target.getvalue()
