@@ -10,7 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from progress_analytics.operators.logs import derived_metrics, to_log_schema, trim_trailing_blanks
@@ -33,14 +33,14 @@ BUILT_IN_HEADERS = {
 class LogFormat:
     """A log format of the caller's own.
 
-    ``headers`` maps column headers to names for ``metrics``, the expressions
-    that derive the log's metrics.  ``profile`` is the built-in profile whose
+    ``headers`` maps column headers to names for ``metrics``, the SQL
+    expressions that derive the log's metrics.  ``profile`` is the built-in profile whose
     metric names they take, so that all statistics work on the log.
     """
 
     sheet: str
     headers: dict[str, str]
-    metrics: dict[str, Column]
+    metrics: dict[str, str]
     profile: str = "keystroke"
 
 
@@ -88,5 +88,5 @@ def own_format_log(files: DataFrame, log_format: LogFormat) -> DataFrame:
         F.lit(log_format.profile).alias("profile"),
         "seq",
         "ts",
-        *[value.alias(name) for name, value in log_format.metrics.items()],
+        *[F.expr(value).alias(name) for name, value in log_format.metrics.items()],
     )

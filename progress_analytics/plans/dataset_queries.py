@@ -303,9 +303,9 @@ NUMPAD_FORMAT = LogFormat(
     sheet="numpad_60",
     headers={"Digits": "digits", "Errors": "errors", "Minutes": "minutes"},
     metrics={
-        "volume": F.expr("digits"),
-        "score": F.expr("try_divide(digits - errors, minutes)"),
-        "accuracy": F.expr("try_divide(digits - errors, digits) * 100"),
+        "volume": "digits",
+        "score": "try_divide(digits - errors, minutes)",
+        "accuracy": "try_divide(digits - errors, digits) * 100",
     },
 )
 

@@ -1,9 +1,54 @@
-"""The store of the canonical log: reads that fail must never pass for an empty store."""
+"""The store of the canonical log: stopped runs, repeated batches and failed reads lose nothing."""
 
 import pytest
 
+from helpers import tables
+from progress_analytics.operators import logs, periods
 from progress_analytics.plans.checkpoints import new_table_path
-from progress_analytics.plans.incremental import _read_or_empty
+from progress_analytics.plans.incremental import LogStore, _read_or_empty, upsert_new_uploads
+
+FIRST = [(1, "1/study_hours", 2, 45000.0, None, 1.0), (1, "1/study_hours", 3, 45001.0, None, None),
+         (1, "2/study_hours", 2, 45000.0, None, 5.0)]
+#: Corrects a row, and adds data after a row that held only a date.
+SECOND = [(2, "1/study_hours", 2, 45000.0, None, 3.0), (2, "1/study_hours", 4, 45002.0, None, 2.0)]
+SPEED = [(2, "1/speed_game", "speed_game", 2, 45000.0, None, 3.5, 900.0, 0.9)]
+
+
+def content(df):
+    return sorted(map(tuple, df.collect()), key=str)
+
+
+@pytest.fixture
+def store(spark):
+    every = tables(spark, study=FIRST + SECOND)
+    derived = {"monthly_stats": periods.monthly_stats}
+    return LogStore(spark, new_table_path(spark), every.courses, every.workbooks, derived, buckets=2)
+
+
+def test_batches_add_up_to_a_full_rebuild(spark, store):
+    expected = logs.canonical_log(tables(spark, study=FIRST + SECOND, speed=SPEED))
+    assert content(store.read_log()) == []
+    upsert_new_uploads(store, tables(spark, study=FIRST))
+    for _ in range(2):
+        assert content(upsert_new_uploads(store, tables(spark, study=SECOND, speed=SPEED))) == content(expected)
+        monthly = periods.monthly_stats(expected)
+        assert content(store.read("monthly_stats").select(monthly.columns)) == content(monthly)
+
+
+def test_a_stopped_run_changes_nothing_and_can_be_repeated(spark, store, monkeypatch):
+    upsert_new_uploads(store, tables(spark, study=FIRST))
+    before = content(store.read_log())
+
+    def stop(*_):
+        raise RuntimeError("stopped before the commit")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(store, "_commit", stop)
+        with pytest.raises(RuntimeError):
+            store.apply("study_rows", tables(spark, study=SECOND).study_rows)
+    assert content(store.read_log()) == before
+    upsert_new_uploads(store, tables(spark, study=SECOND))
+    assert content(store.read_log()) == content(logs.canonical_log(tables(spark, study=FIRST + SECOND)))
 
 
 def test_only_a_missing_folder_counts_as_empty(spark):

@@ -4,8 +4,6 @@ import io
 import zipfile
 from datetime import datetime
 
-from pyspark.sql import functions as F
-
 from helpers import COURSES
 from progress_analytics.operators.workbook_logs import LogFormat, own_format_log
 from progress_analytics.plans.checkpoints import new_table_path
@@ -102,7 +100,7 @@ def test_the_latest_readable_file_with_the_sheet_gives_the_log(spark):
 def test_own_formats_derive_their_metrics(spark):
     cells = {(1, 2): "Hits", (1, 3): "Time", (2, 2): 10.0, (2, 3): 4.0, (4, 2): 5.0, (4, 3): 0.0}
     own = LogFormat(
-        "darts", {"Hits": "hits", "Time": "time"}, {"volume": F.expr("hits"), "score": F.expr("try_divide(hits, time)"), "accuracy": F.expr("double(null)")}
+        "darts", {"Hits": "hits", "Time": "time"}, {"volume": "hits", "score": "try_divide(hits, time)", "accuracy": "double(null)"}
     )
     log = own_format_log(uploads(spark, (5, 1, workbook_bytes({"darts": cells}))), own).orderBy("seq").collect()
     assert [(r.series, r.seq, r.volume, r.score) for r in log] == [
