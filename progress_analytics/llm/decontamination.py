@@ -1,27 +1,27 @@
 """Finds passages of test items in training documents, edited copies included.
 
-Of every few neighbouring three-word grams of an item, the one that the corpus
-has least often becomes a seed, so any five words left intact hold one.  Where
-a document has a seed, the item is aligned with the words around it by the
-Smith-Waterman method, which allows for changed, added and missing words.
+A copy with few enough edits keeps some run of neighbouring words intact.  Every
+gram of an item that is no longer than such a run is a seed, so each copy holds
+one.  Where a document has as many seeds as a copy must have, the item is
+aligned with the words around them by the Smith-Waterman method, which allows
+for changed, added and missing words.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+import math
+from collections import defaultdict
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from progress_analytics.llm.batches import SLICE_ROWS, with_computed
+from progress_analytics.llm.batches import with_computed
 
+#: Words of a seed at most; longer ones would miss copies, shorter ones occur by chance.
 GRAM = 3
-#: Neighbouring grams of which the rarest becomes a seed.
-WINDOW = 3
 #: Items that are searched for in one pass over the documents.
 BLOCK_ITEMS = 20_000
 
@@ -50,8 +50,30 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode().translate(NORMAL).split()
 
 
-def grams_of(words: list[bytes]):
-    return zip(*(words[i:] for i in range(GRAM)), strict=False)
+def grams_of(words: list[bytes], size: int):
+    return zip(*(words[i:] for i in range(size)), strict=False)
+
+
+def most_edits(n_words: int, least: float) -> int:
+    """Edits that a copy may have at most: each one costs 1 of the item's ``n_words``."""
+    return math.floor((1 - least) * n_words + 1e-9)
+
+
+def seed_size(n_words: int, least: float) -> int:
+    """Words of a seed: the most edits leave one run of at least that many intact."""
+    return max(1, min(GRAM, math.ceil(n_words / (most_edits(n_words, least) + 1))))
+
+
+def fewest_seeds(n_words: int, least: float) -> int:
+    """Places with a seed that every copy has.
+
+    With e edits, ``least * n_words + e`` words match at least, in e + 1 runs at
+    most, and a run holds ``seed_size - 1`` seeds fewer than words.
+    """
+    size = seed_size(n_words, least)
+    return max(
+        1, min(math.ceil(least * n_words - 1e-9) + e - (size - 1) * (e + 1) for e in (0, most_edits(n_words, least)))
+    )
 
 
 def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
@@ -93,38 +115,12 @@ def read_items(benchmark: DataFrame, item_id: str, text: str, min_words: int) ->
     return blocks
 
 
-def gram_frequencies(docs: DataFrame, text: str, items: list[Item]) -> dict[tuple, int]:
-    """In how many documents each gram of the items occurs."""
-    grams = sorted({g for item in items for g in grams_of(item.words)})
-    shared = docs.sparkSession.sparkContext.broadcast({g: i for i, g in enumerate(grams)})
-
-    def count(batches):
-        numbers, found = shared.value, Counter()
-        wanted = set(numbers)
-        for batch in batches:
-            for start in range(0, batch.num_rows, SLICE_ROWS):
-                for content in batch.column(0).slice(start, SLICE_ROWS).to_pylist():
-                    found.update(wanted.intersection(grams_of(words_of(content))))
-        ids = [numbers[g] for g in found]
-        yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(found.values(), pa.int64())], ["gram", "n"])
-
-    totals = docs.select(text).mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    times = dict.fromkeys(grams, 0)
-    times.update((grams[row["gram"]], row["n"]) for row in totals.collect())
-    return times
-
-
-def rare_seeds(items: list[Item], times: dict[tuple, int]) -> dict[tuple, list[tuple[int, int]]]:
-    """The rarest gram of every window of neighbouring grams, with its items and places."""
+def seeds_of(items: list[Item], least: float) -> dict[tuple, list[tuple[int, int]]]:
+    """Every seed with its items and places."""
     seeds: dict[tuple, list[tuple[int, int]]] = defaultdict(list)
     for number, item in enumerate(items):
-        grams = list(grams_of(item.words))
-        chosen = {
-            min(range(start, min(start + WINDOW, len(grams))), key=lambda k: (times[grams[k]], k))
-            for start in range(max(1, len(grams) - WINDOW + 1))
-        }
-        for place in sorted(chosen):
-            seeds[grams[place]].append((number, place))
+        for place, gram in enumerate(grams_of(item.words, seed_size(len(item.words), least))):
+            seeds[gram].append((number, place))
     return dict(seeds)
 
 
@@ -132,24 +128,30 @@ def find_items(
     words: list[bytes], items: list[Item], seeds: dict[tuple, list[tuple[int, int]]], least: float
 ) -> list[tuple[int, float, int, int]]:
     """Items aligned with a share of at least ``least`` of their words, best place each."""
-    hits = seeds.keys() & set(grams_of(words))
-    if not hits:
-        return []
-    spans: dict[int, list[tuple[int, int]]] = defaultdict(list)
-    for at, gram in enumerate(grams_of(words)):
-        if gram in hits:
-            for number, place in seeds[gram]:
-                size = len(items[number].words)
-                slack = size // 4 + 2
-                spans[number].append((max(0, at - place - slack), at - place + size + slack))
+    spans: dict[int, list[tuple[int, int, int]]] = defaultdict(list)
+    for length in range(1, GRAM + 1):
+        hits = seeds.keys() & set(grams_of(words, length))
+        for at, gram in enumerate(grams_of(words, length) if hits else ()):
+            if gram in hits:
+                for number, place in seeds[gram]:
+                    size = len(items[number].words)
+                    slack = most_edits(size, least)
+                    spans[number].append((max(0, at - place - slack), at - place + size + slack, at))
     found = []
     for number, places in spans.items():
         item, merged = items[number], []
-        for a, b in sorted(places):
+        needed = fewest_seeds(len(item.words), least)
+        if len(places) < needed:
+            continue
+        for a, b, at in sorted(places):
             if merged and a <= merged[-1][1]:
                 merged[-1][1] = max(b, merged[-1][1])
+                merged[-1][2].add(at)
             else:
-                merged.append([a, b])
+                merged.append([a, b, {at}])
+        merged = [(a, b) for a, b, at in merged if len(at) >= needed]
+        if not merged:
+            continue
         known = {word: k for k, word in enumerate(dict.fromkeys(item.words))}
         pattern = np.array([known[w] for w in item.words])
         best = (0, 0, 0)
@@ -187,7 +189,7 @@ def with_matches(
     for items in read_items(benchmark, item_id, item_text, min_words):
         if not items:
             continue
-        shared = context.broadcast((items, rare_seeds(items, gram_frequencies(docs, text, items))))
+        shared = context.broadcast((items, seeds_of(items, min_similarity)))
 
         def search(texts: list[str | None], before: list[list], shared=shared) -> dict[str, list]:
             items, seeds = shared.value

@@ -4,6 +4,7 @@ import random
 import re
 from itertools import combinations
 
+import numpy as np
 import pytest
 import xxhash
 
@@ -177,6 +178,41 @@ def test_exact_and_edited_items_are_found(spark, documents):
     assert decontamination.with_matches(documents(texts), benchmark.limit(0)).where("size(matches) > 0").count() == 0
 
 
+@pytest.mark.parametrize("intact", [True, False])
+def test_copies_with_evenly_spread_edits_are_found(spark, documents, intact):
+    rng = random.Random(8)
+    item = passage(rng, 40)
+    changed = [f"other{k}" if k % 5 == 4 else word for k, word in enumerate(item)]
+    short = passage(rng, 5)
+    texts = [
+        " ".join(passage(rng, 60) + changed + passage(rng, 60)),
+        " ".join([*passage(rng, 60), *short[:2], "other", *short[3:], *passage(rng, 60)]),
+        " ".join(item) if intact else "",
+    ]
+    benchmark = spark.createDataFrame([(1, " ".join(item)), (2, " ".join(short))], "item_id long, text string")
+    found = {r.doc_id: r.matches for r in decontamination.with_matches(documents(texts), benchmark).collect()}
+    # The last changed word is the item's last one, which the alignment leaves out at no cost.
+    assert [(m.item_id, m.similarity, m.first_word, m.last_word) for m in found[0]] == [(1, 25 / 40, 60, 98)]
+    assert [(m.item_id, m.similarity) for m in found[1]] == [(2, 3 / 5)]
+    assert [m.item_id for m in found[2]] == [1] * intact
+
+
+def test_seeds_lose_no_copy():
+    rng = random.Random(9)
+    for _ in range(3000):
+        size, least = rng.randint(5, 30), rng.choice([0.5, 0.6, 0.8])
+        words = [b"w%d" % k for k in range(size)]
+        copy = words.copy()
+        for k in range(rng.randint(0, size // 2)):
+            at, what = rng.randrange(len(copy)), rng.choice("aaid")
+            copy[at : at + (what == "i")] = [] if what == "d" else [b"x%d" % k]
+        items = [decontamination.Item(1, words)]
+        numbers = {word: k for k, word in enumerate(words)}
+        score, *_ = decontamination.align(np.arange(size), np.array([numbers.get(w, -1) for w in copy]))
+        found = decontamination.find_items(copy, items, decontamination.seeds_of(items, least), least)
+        assert bool(found) == (score >= least * size)
+
+
 def test_benchmark_is_searched_in_blocks(spark, documents, monkeypatch):
     monkeypatch.setattr(decontamination, "BLOCK_ITEMS", 2)
     rng = random.Random(7)
