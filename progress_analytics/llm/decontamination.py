@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -103,16 +104,18 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
     return best
 
 
-def read_items(benchmark: DataFrame, item_id: str, text: str, min_words: int) -> list[list[Item]]:
-    """The test items in blocks of bounded size; they are a query set, not corpus data."""
+def read_items(benchmark: DataFrame, item_id: str, text: str, min_words: int) -> Iterator[list[Item]]:
+    """The test items in blocks of bounded size, each read when it is asked for."""
     rows = benchmark.where(F.col(text).isNotNull()).select(F.col(item_id).cast("long"), text).toLocalIterator()
-    blocks: list[list[Item]] = [[]]
+    block: list[Item] = []
     for number, content in rows:
         if len(words := words_of(content)) >= min_words:
-            if len(blocks[-1]) == BLOCK_ITEMS:
-                blocks.append([])
-            blocks[-1].append(Item(number, words))
-    return blocks
+            block.append(Item(number, words))
+            if len(block) == BLOCK_ITEMS:
+                yield block
+                block = []
+    if block:
+        yield block
 
 
 def seeds_of(items: list[Item], least: float) -> dict[tuple, list[tuple[int, int]]]:
@@ -187,9 +190,8 @@ def with_matches(
     keep = [c for c in (docs.columns if keep is None else keep) if c != "matches"]
     result = docs.select(*keep, *([] if text in keep else [text])).withColumn("matches", F.array().cast(MATCHES))
     for items in read_items(benchmark, item_id, item_text, min_words):
-        if not items:
-            continue
         shared = context.broadcast((items, seeds_of(items, min_similarity)))
+        del items  # so that the next block is read into free memory
 
         def search(texts: list[str | None], before: list[list], shared=shared) -> dict[str, list]:
             items, seeds = shared.value

@@ -2,6 +2,7 @@
 
 import random
 import re
+import weakref
 from itertools import combinations
 
 import numpy as np
@@ -222,6 +223,16 @@ def test_benchmark_is_searched_in_blocks(spark, documents, monkeypatch):
     assert [m.item_id for m in found.matches] == [0, 1, 2, 3, 4]
 
 
+def test_one_block_of_the_benchmark_is_held(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "BLOCK_ITEMS", 2)
+    benchmark = spark.createDataFrame([(k, f"item number {k} of the table") for k in range(5)], "item_id long, text string")
+    blocks = decontamination.read_items(benchmark, "item_id", "text", 5)
+    first = weakref.ref(next(blocks)[0])
+    assert [item.item_id for item in next(blocks)] == [2, 3]
+    assert first() is None
+    assert [[item.item_id for item in block] for block in blocks] == [[4]]
+
+
 @pytest.mark.parametrize("n", [1, 2, 4, 7, 12])
 def test_codewords_differ(n):
     codes = language_id.code_words(n)
