@@ -1,11 +1,18 @@
-"""Removes lines that repeat an earlier line of the corpus, up to a few edits.
-
-Two lines at most ``EDITS`` edits apart, cut into one segment more than that,
-share a segment untouched, shifted by no more than the edits before it.  So
-each distinct line is indexed by its segments and the length of the line, and
-probes the index of lines as long as itself or slightly shorter with the
-substrings that such a shift allows.  Where two lines meet, the join checks them
-by a banded edit distance, so only close pairs leave it.  Everything runs on built-in functions.
+"""Removes lines that repeat an earlier line of the corpus, up to some edits.
+
+Two lines are close if they are at most ``EDITS`` characters apart, or, from
+``LONG_CHARS`` characters on, if at most one word in ``WORDS_PER_EDIT`` of the
+shorter one is changed, added or missing.  Both searches find every close pair:
+
+* Lines ``EDITS`` characters apart, cut into one segment more than that, share a
+  segment untouched, shifted by no more than the edits before it.  So each line is
+  indexed by its segments and its length, and probes the index of lines as long as
+  itself or slightly shorter with the substrings that such a shift allows.
+* A changed word breaks ``GRAM`` word grams at most.  So of all grams in one fixed
+  order, the first few of each line, one more than its edits can break, have one in
+  common.  Long grams come first in that order, as they are rare.
+
+Lines that meet are checked by a banded edit distance.  Everything runs on built-in functions.
 """
 
 from __future__ import annotations
@@ -17,6 +24,12 @@ from progress_analytics.llm.components import connected_components
 from progress_analytics.plans.checkpoints import write_through
 
 EDITS = 2
+#: Lines from this length on may also differ in one of so many words.
+LONG_CHARS = 60
+WORDS_PER_EDIT = 10
+GRAM = 3
+#: Words end at a space; in scripts without spaces each character is a word.
+WORD_BREAK = r" |(?<=[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])(?!\z)"
 #: Shorter lines are left alone: headings and short sentences repeat by chance.
 MIN_CHARS = 16
 #: Rows of one number each that may be broadcast, 16 MB at most.
@@ -61,35 +74,132 @@ def _lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     return lines.where(F.length("line") >= MIN_CHARS).withColumn("line_id", F.xxhash64("line"))
 
 
-def similar_lines(lines: DataFrame) -> DataFrame:
-    """(a, b): ids of distinct lines at most ``EDITS`` edits apart.
+def _words(line: Column) -> Column:
+    return F.when(F.octet_length(line) == F.length(line), F.split(line, " ")).otherwise(F.split(line, WORD_BREAK))
 
-    ``lines`` has ``line`` and its hash ``line_id``.  Repeated lines are
-    compared once.  Texts are fetched for candidates only.
+
+def _word_edits(line: Column, words: Column) -> Column:
+    """Words in which another line may differ."""
+    return F.when(F.length(line) >= LONG_CHARS, F.floor(F.size(words) / WORDS_PER_EDIT)).otherwise(0).cast("int")
+
+
+def _gram_keys(words: Column, word_edits: Column) -> Column:
+    """The first word grams of a line, longest first, one more than its edits can break."""
+
+    def key(word: Column, i: Column) -> Column:
+        gram = [word, *(F.get(words, i + k) for k in range(1, GRAM))]
+        size = F.least(sum((F.octet_length(w) for w in gram[1:]), F.octet_length(word)), F.lit(255))
+        return F.shiftleft((255 - size).cast("long"), 55).bitwiseOR(F.shiftrightunsigned(F.xxhash64(*gram), 9))
+
+    grams = F.slice(F.transform(words, key), 1, F.greatest(F.size(words) - (GRAM - 1), F.lit(0)))
+    first = F.slice(F.sort_array(F.array_distinct(grams)), 1, word_edits * GRAM + 1)
+    return F.when(word_edits > 0, first).otherwise(F.array().cast("array<bigint>"))
+
+
+def _word_signs(words: Column) -> Column:
+    """A text with one character for each word, so that its edits are those of the words."""
+    sign = F.transform(words, lambda w: F.lpad(F.hex(F.pmod(F.xxhash64(w), F.lit(1 << 20)) + (1 << 16)), 8, "0"))
+    return F.decode(F.unhex(F.array_join(sign, "")), "UTF-32")
+
+
+def _candidates(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Lines that share a key, as (key, line_id, indexed, low), and their texts.
+
+    ``low`` is the smallest id that has the key.
     """
-    distinct = lines.select("line_id", _segment_keys(F.col("line")).alias("keys")).distinct()
+    split = lines.select("line_id", "line", _words(F.col("line")).alias("words"))
+    split = split.withColumn("word_edits", _word_edits(F.col("line"), F.col("words")))
+    signs = F.when(F.col("word_edits") > 0, _word_signs(F.col("words")))
+    # Lines EDITS characters apart are at most 2 * EDITS words apart, which the grams of longer lines cover.
+    covered = (F.size("words") >= 2 * EDITS * WORDS_PER_EDIT + EDITS) & (F.length("line") >= LONG_CHARS + EDITS)
+    nothing = F.array().cast("array<bigint>")
+    keyed = split.select(
+        "line_id",
+        _gram_keys(F.col("words"), F.col("word_edits")).alias("grams"),
+        F.when(covered, nothing).otherwise(_segment_keys(F.col("line"))).alias("segments"),
+    ).distinct()
+    keys = keyed.select(
+        "line_id",
+        (F.size("grams") + EDITS + 1).alias("n_indexed"),
+        F.posexplode(F.concat("grams", "segments")).alias("n", "key"),
+    ).select("key", "line_id", (F.col("n") < F.col("n_indexed")).alias("indexed"))
     bucket = Window.partitionBy("key")
-    keys = distinct.select("line_id", F.posexplode("keys").alias("n", "key")).withColumns(
-        {"low": F.min("line_id").over(bucket), "high": F.max("line_id").over(bucket), "first": F.min("n").over(bucket)}
+    keys = keys.withColumns(
+        {"low": F.min("line_id").over(bucket), "high": F.max("line_id").over(bucket), "found": F.max("indexed").over(bucket)}
     )
     # Few keys have two lines and one of them in the index.
-    met = keys.where((F.col("low") != F.col("high")) & (F.col("first") <= EDITS))
-    met = write_through(met.select("key", "line_id", (F.col("n") <= EDITS).alias("indexed")))
+    met = write_through(keys.where((F.col("low") != F.col("high")) & F.col("found")).drop("high", "found"))
     wanted = met.select("line_id").distinct()
     if met.count() <= BROADCAST_ROWS:
         wanted = F.broadcast(wanted)
-    texts = write_through(lines.select("line_id", "line").join(wanted, "line_id").distinct())
+    texts = split.join(wanted, "line_id").select(
+        "line_id", F.size("words").alias("n_words"), "word_edits", F.when(~covered, F.col("line")).alias("line"), signs.alias("signs")
+    )
+    return met, write_through(texts.dropDuplicates(["line_id"]))
+
+
+def _renamed(frame: DataFrame) -> DataFrame:
+    return frame.select(*(F.col(c).alias(c if c == "key" else f"a_{c}") for c in frame.columns))
+
+
+def _like_sized() -> Column:
+    """False for lines whose numbers of words alone are too far apart."""
+    return F.abs(F.col("a_n_words") - F.col("n_words")) <= F.greatest(F.lit(EDITS), F.least("a_word_edits", "word_edits"))
+
+
+def _near() -> Column:
+    allowed = F.least("a_word_edits", "word_edits")
+    by_words = F.call_function("levenshtein", F.col("a_signs"), F.col("signs"), allowed) >= 0
+    return _like_sized() & ((F.levenshtein("a_line", "line", EDITS) >= 0) | ((allowed > 0) & by_words))
+
+
+def _close_pairs(met: DataFrame, texts: DataFrame) -> DataFrame:
+    """(a, b): close lines that share a key and are of different ``group``."""
     probes = met.join(texts, "line_id")
-    index = probes.where("indexed").select("key", F.col("line_id").alias("a"), F.col("line").alias("a_line"))
-    near = F.levenshtein("a_line", "line", EDITS) >= 0
     return (
-        index.join(probes, "key")
-        .where((F.col("a") != F.col("line_id")) & near)
-        .select(F.least("a", "line_id").alias("a"), F.greatest("a", "line_id").alias("b"))
+        _renamed(probes.where("indexed"))
+        .join(probes, "key")
+        .where((F.col("a_group") != F.col("group")) & _near())
+        .select(F.least("a_line_id", "line_id").alias("a"), F.greatest("a_line_id", "line_id").alias("b"))
         .distinct()
     )
 
 
+def similar_lines(lines: DataFrame) -> DataFrame:
+    """(a, b): ids of all pairs of distinct lines that are close.
+
+    ``lines`` has ``line`` and its hash ``line_id``.  Repeated lines are
+    compared once.  Texts are fetched for candidates only.
+    """
+    met, texts = _candidates(lines)
+    return _close_pairs(met.withColumn("group", F.col("line_id")), texts)
+
+
+def line_groups(lines: DataFrame) -> DataFrame:
+    """(node, component): lines linked by chains of close pairs.
+
+    The lines of a key are first compared with one of them, which links most
+    variants of a line.  Only lines still apart are then compared in pairs.
+    """
+    met, texts = _candidates(lines)
+    pairs = met.where("line_id != low").select("line_id", F.col("low").alias("a_line_id")).distinct()
+    sizes = texts.select("line_id", "n_words", "word_edits")
+    pairs = pairs.join(sizes, "line_id").join(_renamed(sizes), "a_line_id").where(_like_sized())
+    pairs = pairs.select("line_id", "a_line_id")
+    stars = pairs.join(texts, "line_id").join(_renamed(texts), "a_line_id").where(_near())
+    stars = write_through(stars.select(F.col("a_line_id").alias("a"), F.col("line_id").alias("b")))
+    groups = connected_components(stars)
+    bucket = Window.partitionBy("key")
+    apart = (
+        met.join(groups, met["line_id"] == groups["node"], "left")
+        .select("key", "line_id", "indexed", F.coalesce("component", "line_id").alias("group"))
+        .withColumns({"lowest": F.min("group").over(bucket), "highest": F.max("group").over(bucket)})
+        .where("lowest != highest")
+        .drop("lowest", "highest")
+    )
+    return connected_components(stars.union(_close_pairs(apart, texts)))
+
+
 def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """(doc_id, text_hash, removed): places of the lines to remove from each document.
 
@@ -98,7 +208,7 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     """
     lines = _lines(docs, doc_id, text)
     uses = write_through(lines.select("doc_id", "text_hash", "place", "line_id"))
-    groups = connected_components(similar_lines(lines))
+    groups = line_groups(lines)
     at = F.struct("doc_id", "text_hash", "place")
     firsts = uses.groupBy("line_id").agg(F.min(at).alias("first"), F.count("*").alias("n"))
     placed = firsts.join(groups, firsts["line_id"] == groups["node"], "left")

@@ -63,7 +63,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_line_removal(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without the lines that repeat an earlier one, up to two edits."""
+    """Every document without the lines that repeat an earlier one, up to a few edits."""
     cleaned = line_dedup.without_repeated_lines(_documents(spark, folder))
     return cleaned.select("doc_id", "n_removed_lines", "text")
 

@@ -135,6 +135,33 @@ def test_close_lines_match_all_pairs(spark):
     assert len(pairs) > 50
 
 
+def test_long_lines_may_differ_in_more_words(spark):
+    rng = random.Random(10)
+    lines = [[rng.choice(["of", "the", "and", f"word{rng.randint(0, 99)}"]) for _ in range(n)] for n in (14, 25, 39, 41, 60, 90)]
+    lines.append(list("漢字仮名交文章例" * 9))
+    for _ in range(60):
+        line = rng.choice(lines[:7]).copy()
+        for k in range(rng.randint(1, len(line) // 8)):
+            at, what = rng.randrange(len(line)), rng.choice("aaid")
+            line[at : at + (what != "i")] = [] if what == "d" else ["新" if "漢" in line else f"new{k}"]
+        lines.append(line)
+    words = {("" if "漢" in line else " ").join(line): line for line in lines}
+    frame = spark.createDataFrame([(x,) for x in words], "line string").selectExpr("line", "xxhash64(line) line_id")
+    ids = {r.line: r.line_id for r in frame.collect()}
+
+    def close(x, y):
+        allowed = min(len(words[z]) // 10 if len(z) >= 60 else 0 for z in (x, y))
+        changed = edits(words[x], words[y])
+        return changed <= allowed or changed <= 2 * line_dedup.EDITS and edits(x, y) <= line_dedup.EDITS
+
+    pairs = {tuple(sorted((ids[x], ids[y]))) for x, y in combinations(words, 2) if close(x, y)}
+    assert {(r.a, r.b) for r in line_dedup.similar_lines(frame).collect()} == pairs
+    assert len(pairs) > 50
+    low = groups_of(ids.values(), pairs)
+    linked = {x for pair in pairs for x in pair}
+    assert {r.node: r.component for r in line_dedup.line_groups(frame).collect()} == {x: low[x] for x in linked}
+
+
 def test_repeated_lines_stay_once(documents):
     line = "this line stands in several documents"
     texts = [f"own words of the first one\n{line}\nshort", f"{line}.\nshort\n\nown words of another text", None, "", line, line]
