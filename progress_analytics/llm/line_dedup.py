@@ -30,8 +30,10 @@ WORDS_PER_EDIT = 10
 GRAM = 3
 #: Words end at a space; in scripts without spaces each character is a word.
 WORD_BREAK = r" |(?<=[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])(?!\z)"
-#: Shorter lines are left alone: headings and short sentences repeat by chance.
+#: Shorter lines are compared for equality only.
 MIN_CHARS = 16
+#: Headings and short sentences repeat by chance, so a short line counts as repeated from so many documents on.
+SHORT_LINE_DOCS = 5
 #: Rows of one number each that may be broadcast, 16 MB at most.
 BROADCAST_ROWS = 1_000_000
 
@@ -65,13 +67,15 @@ def _segment_keys(line: Column) -> Column:
 
 
 def _lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """(doc_id, text_hash, place, line, line_id) of each line long enough to compare."""
+    """(doc_id, text_hash, place, line, line_id) of each line, but for short ones without a letter or digit."""
     lines = docs.select(
         F.col(doc_id).alias("doc_id"),
         F.xxhash64(text).alias("text_hash"),
         F.posexplode(F.split(F.col(text), "\n")).alias("place", "line"),
     )
-    return lines.where(F.length("line") >= MIN_CHARS).withColumn("line_id", F.xxhash64("line"))
+    # Blank lines, rules and brackets are layout.
+    wanted = (F.length("line") >= MIN_CHARS) | F.col("line").rlike(r"[\p{L}\p{N}]")
+    return lines.where(wanted).withColumn("line_id", F.xxhash64("line"))
 
 
 def _words(line: Column) -> Column:
@@ -204,17 +208,22 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     """(doc_id, text_hash, removed): places of the lines to remove from each document.
 
     Lines linked by chains of close pairs form a class.  A class keeps its first
-    line by document id and place; all its others go.
+    line by document id and place; all its others go.  A line under ``MIN_CHARS``
+    characters is a class of its own, if ``SHORT_LINE_DOCS`` documents have it.
     """
     lines = _lines(docs, doc_id, text)
-    uses = write_through(lines.select("doc_id", "text_hash", "place", "line_id"))
-    groups = line_groups(lines)
+    short = F.length("line") < MIN_CHARS
+    uses = write_through(lines.select("doc_id", "text_hash", "place", "line_id", short.alias("short")))
+    groups = line_groups(lines.where(~short))
     at = F.struct("doc_id", "text_hash", "place")
-    firsts = uses.groupBy("line_id").agg(F.min(at).alias("first"), F.count("*").alias("n"))
+    firsts = uses.where("not short").groupBy("line_id").agg(F.min(at).alias("first"), F.count("*").alias("n"))
     placed = firsts.join(groups, firsts["line_id"] == groups["node"], "left")
     placed = placed.select("line_id", "first", "n", F.coalesce("component", "line_id").alias("group"))
     kept = placed.groupBy("group").agg(F.min("first").alias("first"), F.sum("n").alias("n")).where("n > 1")
     lookup = placed.select("line_id", "group").join(kept, "group").select("line_id", "first")
+    by_doc = uses.where("short").groupBy("line_id", "doc_id", "text_hash").agg(F.min("place").alias("place"))
+    common = by_doc.groupBy("line_id").agg(F.min(at).alias("first"), F.count("*").alias("n_docs"))
+    lookup = lookup.union(common.where(F.col("n_docs") >= SHORT_LINE_DOCS).select("line_id", "first"))
     extra = uses.join(lookup, "line_id").where(at != F.col("first"))
     return extra.groupBy("doc_id", "text_hash").agg(F.collect_set("place").alias("removed"))
 
@@ -223,7 +232,7 @@ def without_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str =
     """``docs`` with repeated lines taken out of ``text``, and ``n_removed_lines``.
 
     Every document stays, if need be with an empty text.  Null texts stay null.
-    Lines under ``MIN_CHARS`` characters stay.  Rows with equal id and text
+    Short lines without a letter or digit stay.  Rows with equal id and text
     count as one document and are treated alike.
     """
     removed = repeated_lines(docs, doc_id, text).select(

@@ -175,6 +175,16 @@ def test_repeated_lines_stay_once(documents):
     assert line_dedup.without_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_short_lines_go_if_many_documents_have_them(documents):
+    texts = [f"own words of text number {k} {'abcdefgh'[k] * 9}\nShare it\n\n---" for k in range(line_dedup.SHORT_LINE_DOCS)]
+    texts[0] += "\nYes.\nYes." * line_dedup.SHORT_LINE_DOCS
+    texts[1] += "\nYes.\nShare it"
+    got = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(documents(texts)).collect()}
+    assert got[0] == texts[0]
+    assert got[1] == texts[1].replace("Share it\n", "", 1).removesuffix("\nShare it")
+    assert all(got[k] == texts[k].replace("Share it\n", "") for k in range(2, len(texts)))
+
+
 def passage(rng, size):
     return [f"{rng.choice('bcdfg')}{rng.choice('aeiou')}{rng.randint(0, 60)}" for _ in range(size)]
 
