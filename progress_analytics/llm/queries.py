@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from progress_analytics.llm import (
     context_tree,
     decontamination,
+    filter_audit,
     language_id,
     line_dedup,
     packing,
     quality_rules,
     simhash_dedup,
+    source_mixing,
     token_counts,
     token_files,
 )
@@ -93,3 +95,31 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
         "kept",
         "host_rate",
     )
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Copies that a mix of all sources, weighted 5, 2, 1 in turn, takes of every document."""
+    sized = _documents(spark, folder).select("doc_id", "source", source_mixing.count_words("text").alias("size"))
+    mixed = source_mixing.mix_sources(sized, source_weights=(5, 2, 1), max_repeats=3)
+    return mixed.select("doc_id", "size", "source_size", "target", "taken")
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters remove at each step of every order of applying them, per language.
+
+    A fails texts under 200 words, B those of which under half the words are
+    distinct, C over 3 % capital letters, D certain symbols, E repeats of a text.
+    """
+    text = F.coalesce("text", F.lit(""))
+    words = F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "")
+    capitals = F.length(text) - F.length(F.regexp_replace(text, "[A-Z]", ""))
+    rules = [
+        F.size(words) < 200,
+        100 * F.size(F.array_distinct(words)) < 50 * F.size(words),
+        100 * capitals > 3 * F.length(text),
+        text.rlike("[#$%&*|]"),
+    ]
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    flags = labels.select("doc_id", (F.col("quality") == 1).alias("good"), (F.col("toxic") == 1).alias("toxic"))
+    counts = filter_audit.failure_counts(_documents(spark, folder), rules, F.coalesce("lang", F.lit("")), flags)
+    return filter_audit.order_effects(counts, "ABCDE", ["good", "toxic"])
