@@ -26,8 +26,9 @@ from progress_analytics.functions.metrics import (
     net_rate_score,
     ratio_to_percent,
 )
+from progress_analytics.plans.checkpoints import write_through
 from progress_analytics.sources.current import latest_rows
-from progress_analytics.sources.tables import ROW_METRICS, LogTables
+from progress_analytics.sources.tables import ROW_METRICS, ROW_TABLES, LogTables
 
 #: Course of the study-time log, which has no course column of its own.
 STUDY_COURSE = "study_hours"
@@ -61,24 +62,36 @@ def has_any(cols: list[str]) -> Column:
     return reduce(lambda a, b: a | b, [nan_to_null(F.col(c)).isNotNull() for c in cols])
 
 
-def trim_trailing_blanks(rows: DataFrame, metrics: list[str]) -> DataFrame:
+def trim_trailing_blanks(rows: DataFrame, metrics: list[str], by: tuple[str, ...] = ("series",)) -> DataFrame:
     """Drop each series' rows after its last row holding any metric.
 
     Earlier blank rows stay; a date alone is not data; a series without data
     keeps nothing.  Adds ``has_data``.  Only blank rows are joined to their
     series' cut-off; rows with data always stay and are never gathered by series.
+    ``rows`` is read three times, so it should be a stored table.
     """
     flagged = rows.withColumn("has_data", has_any(metrics))
     filled = flagged.filter("has_data")
-    last = filled.groupBy("series").agg(F.max("seq").alias("_last_seq"))
-    inner = flagged.filter(~F.col("has_data")).join(last, "series").filter(F.col("seq") < F.col("_last_seq"))
+    last = filled.groupBy(*by).agg(F.max("seq").alias("_last_seq"))
+    inner = flagged.filter(~F.col("has_data")).join(last, list(by)).filter(F.col("seq") < F.col("_last_seq"))
     return filled.unionByName(inner.drop("_last_seq"))
 
 
-def current_trimmed(tables: LogTables, table_name: str) -> DataFrame:
-    """Current version of every sheet row of one row table, trimmed per series."""
-    current = latest_rows(tables.rows(table_name), tables.workbooks)
-    return trim_trailing_blanks(current, ROW_METRICS[table_name])
+def current_trimmed(tables: LogTables, *names: str) -> DataFrame:
+    """Current version of every sheet row of the named row tables, trimmed per series.
+
+    Adds the log ``format``.  All tables go through one shuffle and are stored
+    once, in the shared checkpoint folder, so each is scanned once however often
+    the rows are used; cells that a format lacks are null.
+    """
+    parts = []
+    for name in names:
+        rows = tables.rows(name).withColumn("format", F.lit(ROW_TABLES[name]))
+        parts.append(rows if "course" in rows.columns else rows.withColumn("course", F.lit(STUDY_COURSE)))
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    current = write_through(latest_rows(rows, tables.workbooks, ("format", "series", "seq")))
+    metrics = [metric for name in names for metric in ROW_METRICS[name]]
+    return trim_trailing_blanks(current, metrics, ("format", "series"))
 
 
 def _courses(tables: LogTables) -> DataFrame:
@@ -104,54 +117,32 @@ def derived_metrics(profile: str) -> dict[str, Column]:
     }
 
 
-def _with_metrics(profile: str) -> list[Column]:
-    return [value.alias(name) for name, value in derived_metrics(profile).items()]
-
-
-def keystroke_log(tables: LogTables, day_offset: int = SHEET_DAY_OFFSET) -> DataFrame:
-    """Keystroke logs: volume = correct keys, accuracy and net-rate score derived."""
-    rows = current_trimmed(tables, "keystroke_rows").join(_courses(tables), "course", "left")
+def _sheet_log(tables: LogTables, names: tuple[str, ...], day_offset: int, metrics: dict[str, Column]) -> DataFrame:
+    rows = current_trimmed(tables, *names).join(_courses(tables), "course", "left")
     return rows.select(
         "series",
         learner_of("series").alias("learner_id"),
         "course",
-        F.coalesce(F.col("profile"), F.lit("keystroke")).alias("profile"),
+        F.coalesce(F.col("profile"), F.col("format")).alias("profile"),
         "seq",
         parse_sheet_date("date_num", "date_text", day_offset).alias("ts"),
-        *_with_metrics("keystroke"),
+        *[value.alias(name) for name, value in metrics.items()],
     )
 
 
+def keystroke_log(tables: LogTables, day_offset: int = SHEET_DAY_OFFSET) -> DataFrame:
+    """Keystroke logs: volume = correct keys, accuracy and net-rate score derived."""
+    return _sheet_log(tables, ("keystroke_rows",), day_offset, derived_metrics("keystroke"))
+
+
 def speed_log(tables: LogTables, day_offset: int = SHEET_DAY_OFFSET) -> DataFrame:
     """Speed logs: accuracy ratio turned into a percentage, NaN read as null."""
-    rows = current_trimmed(tables, "speed_rows").join(_courses(tables), "course", "left")
-    return rows.select(
-        "series",
-        learner_of("series").alias("learner_id"),
-        "course",
-        F.coalesce(F.col("profile"), F.lit("speed")).alias("profile"),
-        "seq",
-        parse_sheet_date("date_num", "date_text", day_offset).alias("ts"),
-        *_with_metrics("speed"),
-    )
+    return _sheet_log(tables, ("speed_rows",), day_offset, derived_metrics("speed"))
 
 
 def study_log(tables: LogTables, day_offset: int = SHEET_DAY_OFFSET) -> DataFrame:
     """Study-time logs: duration passes through unvalidated, NaN read as null."""
-    rows = (
-        current_trimmed(tables, "study_rows")
-        .withColumn("course", F.lit(STUDY_COURSE))
-        .join(_courses(tables), "course", "left")
-    )
-    return rows.select(
-        "series",
-        learner_of("series").alias("learner_id"),
-        "course",
-        F.coalesce(F.col("profile"), F.lit("duration")).alias("profile"),
-        "seq",
-        parse_sheet_date("date_num", "date_text", day_offset).alias("ts"),
-        *_with_metrics("duration"),
-    )
+    return _sheet_log(tables, ("study_rows",), day_offset, derived_metrics("duration"))
 
 
 def to_log_schema(df: DataFrame) -> DataFrame:
@@ -170,16 +161,25 @@ def combine_sources(*logs: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, [to_log_schema(log) for log in logs])
 
 
+def _common_log(tables: LogTables, names: tuple[str, ...], day_offset: int) -> DataFrame:
+    """Logs of several row tables at once, each metric derived as its format asks."""
+    derived = {ROW_TABLES[name]: derived_metrics(ROW_TABLES[name]) for name in names}
+    kinds = dict(LOG_COLUMNS)
+    metrics = {}
+    for metric in dict.fromkeys(m for values in derived.values() for m in values):
+        cells = [F.when(F.col("format") == f, v[metric].cast(kinds[metric])) for f, v in derived.items() if metric in v]
+        metrics[metric] = F.coalesce(*cells)
+    return to_log_schema(_sheet_log(tables, names, day_offset, metrics))
+
+
 def typing_log(tables: LogTables, day_offset: int = SHEET_DAY_OFFSET) -> DataFrame:
     """Keystroke and speed logs together; the common metrics are score and accuracy."""
-    return combine_sources(keystroke_log(tables, day_offset), speed_log(tables, day_offset))
+    return _common_log(tables, ("keystroke_rows", "speed_rows"), day_offset)
 
 
 def canonical_log(tables: LogTables, day_offset: int = SHEET_DAY_OFFSET) -> DataFrame:
     """Every log of every profile in one table, one row per (series, seq)."""
-    return combine_sources(
-        study_log(tables, day_offset), keystroke_log(tables, day_offset), speed_log(tables, day_offset)
-    )
+    return _common_log(tables, ("study_rows", "keystroke_rows", "speed_rows"), day_offset)
 
 
 def x1_column() -> Column:

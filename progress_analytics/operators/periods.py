@@ -63,43 +63,46 @@ def summary_aggs(value: str = "value") -> list[Column]:
     ]
 
 
-def series_periods(log: DataFrame, grain: str) -> DataFrame:
-    """Every (series, metric, period_end) inside each series' dated span."""
-    spans = (
-        log.filter(F.col("ts").isNotNull())
-        .groupBy("series", "profile")
-        .agg(F.min("ts").alias("_first"), F.max("ts").alias("_last"))
-    )
+def _spanned_periods(dated: DataFrame, grains: tuple[str, ...]) -> DataFrame:
+    """(series, metric, grain, period_end) of all periods inside each series' dated span."""
+    spans = dated.groupBy("series", "profile").agg(F.min("ts").alias("_first"), F.max("ts").alias("_last"))
     metrics = F.coalesce(
         *[F.when(F.col("profile") == p, F.array(*[F.lit(m) for m in ms])) for p, ms in PROFILE_METRICS.items()]
     )
-    return spans.select(
-        "series",
-        metrics.alias("_metrics"),
-        F.explode(_period_list(period_end("_first", grain), period_end("_last", grain), grain)).alias("period_end"),
-    ).select("series", F.explode("_metrics").alias("metric"), "period_end")
 
+    def labelled(grain: str) -> Column:
+        ends = _period_list(period_end("_first", grain), period_end("_last", grain), grain)
+        return F.transform(ends, lambda end: F.struct(F.lit(grain).alias("grain"), end.alias("period_end")))
 
-def period_stats(log: DataFrame, grain: str, fill: bool = True) -> DataFrame:
-    """Median, mean, max, min and n of every metric per series and period.
+    periods = F.inline(F.concat(*map(labelled, grains)))
+    return spans.select("series", metrics.alias("_metrics"), periods).select(
+        "series", F.explode("_metrics").alias("metric"), "grain", "period_end"
+    )
 
-    With ``fill`` (the default) empty periods inside a series' span appear with
-    null statistics and n 0.  Undated rows fall in no period.
+
+def stats_by_grain(log: DataFrame, grains: tuple[str, ...], fill: bool = True) -> DataFrame:
+    """Median, mean, max, min and n of every metric per series, grain and period.
+
+    All grains are one aggregation over the log.  With ``fill`` empty periods
+    inside a series' span appear with null statistics and n 0: they enter the
+    aggregation as a row without a value, so nothing is joined.  Undated rows
+    fall in no period.
     """
-    values = long_metrics(log.filter(F.col("ts").isNotNull())).withColumn(
-        "period_end", period_end("ts", grain)
-    )
-    stats = values.groupBy("series", "metric", "period_end").agg(*summary_aggs())
-    if not fill:
-        return stats
-    periods = series_periods(log, grain)
-    return periods.join(stats, ["series", "metric", "period_end"], "left").select(
-        "series",
-        "metric",
-        "period_end",
-        *STAT_COLUMNS,
-        F.coalesce(F.col("n"), F.lit(0).cast("long")).alias("n"),
-    )
+    dated = log.filter(F.col("ts").isNotNull())
+    ends = [F.struct(F.lit(g).alias("grain"), period_end("ts", g).alias("period_end")) for g in grains]
+    values = long_metrics(dated).select("series", "metric", F.inline(F.array(*ends)), "value")
+    if fill:
+        values = values.unionByName(_spanned_periods(dated, grains).withColumn("value", F.lit(None).cast("double")))
+    keys = ["series", "metric", "grain", "period_end"]
+    if "year" not in grains:
+        # A week or month has few values, so combining them before the shuffle would only sort rows.
+        values = values.repartition(*keys)
+    return values.groupBy(*keys).agg(*summary_aggs())
+
+
+def period_stats(log: DataFrame, grain: str, fill: bool = True) -> DataFrame:
+    """:func:`stats_by_grain` for one grain."""
+    return stats_by_grain(log, (grain,), fill).drop("grain")
 
 
 def weekly_stats(log: DataFrame, fill: bool = True) -> DataFrame:

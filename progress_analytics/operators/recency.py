@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from progress_analytics.functions.metrics import rank_label
 from progress_analytics.operators.logs import long_metrics
 from progress_analytics.operators.periods import summary_aggs
+from progress_analytics.operators.selection import exact_summary
 
 #: Rows per chunk when a series is split for ordered scans.
 DEFAULT_CHUNK_ROWS = 1 << 16
@@ -56,7 +57,7 @@ def recent_stats(log: DataFrame, sizes: tuple[int, ...] = RECENT_SIZES) -> DataF
 
 def overall_stats(log: DataFrame) -> DataFrame:
     """Whole-history median, mean, max, min and n of each metric, undated rows included."""
-    return long_metrics(log).groupBy("series", "metric").agg(*summary_aggs())
+    return exact_summary(long_metrics(log), ["series", "metric"])
 
 
 def latest_rank(log: DataFrame, newest: int = 2) -> DataFrame:

@@ -10,6 +10,7 @@ third of the data.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import combinations, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,6 +40,36 @@ def typing_frame(typing_log: DataFrame) -> DataFrame:
     )
 
 
+def typing_moments(typing_log: DataFrame, keys: Sequence[str] = ("series",)) -> DataFrame:
+    """One record per group from which spreads, correlations and both fits follow.
+
+    ``n_<metric>`` and ``var_<metric>`` use a metric's own values; columns that
+    end in a pair, such as ``sxy_x1_score``, rows that have both; those that end
+    in ``_all`` rows that have all three.  Counts, means and sums of squared
+    deviations can be merged, so a group of any size is combined before the shuffle.
+    """
+    frame = typing_frame(typing_log)
+    aggs = [F.first("x1_name").alias("x1_name")]
+    for metric in TYPING_METRICS:
+        aggs += [F.count(metric).alias(f"n_{metric}"), F.var_pop(metric).alias(f"var_{metric}")]
+    for a, b in combinations(TYPING_METRICS, 2):
+        # In these functions the dependent column stands first.
+        for name in ("count", "sxy", "sxx", "syy", "avgx", "avgy"):
+            aggs.append(getattr(F, f"regr_{name}")(F.col(b), F.col(a)).alias(f"{name}_{a}_{b}"))
+    complete = F.col("x1").isNotNull() & F.col("score").isNotNull() & F.col("accuracy").isNotNull()
+    x1, accuracy, score = (F.when(complete, F.col(c)) for c in ("x1", "accuracy", "score"))
+    aggs += [F.count(score).alias("n_all"), F.var_pop(score).alias("var_score_all")]
+    aggs += [F.avg(c).alias(f"avg_{n}_all") for n, c in (("x1", x1), ("accuracy", accuracy), ("score", score))]
+    aggs += [F.var_pop(x1).alias("var_x1_all"), F.var_pop(accuracy).alias("var_accuracy_all")]
+    aggs += [F.covar_pop(x1, accuracy).alias("cov_x1_accuracy_all")]
+    aggs += [F.covar_pop(c, score).alias(f"cov_{n}_score_all") for n, c in (("x1", x1), ("accuracy", accuracy))]
+    return frame.groupBy(*keys).agg(*aggs)
+
+
+def _metric_name(metric: str) -> Column:
+    return F.col("x1_name") if metric == "x1" else F.lit(metric)
+
+
 def population_stddev(typing_log: DataFrame) -> DataFrame:
     """Standard deviation with divisor n of each metric per series; 0 for one value."""
     return (
@@ -48,42 +79,32 @@ def population_stddev(typing_log: DataFrame) -> DataFrame:
     )
 
 
+def correlation(a: str, b: str) -> tuple[Column, Column]:
+    """Pearson correlation of two metrics, and the rows it uses, from :func:`typing_moments`.
+
+    Null for fewer than two rows or a constant side.
+    """
+    if a == b:
+        n = F.col(f"n_{a}")
+        return F.when((n >= 2) & (F.col(f"var_{a}") > 0), F.lit(1.0)), n
+    pair = "_".join(sorted((a, b), key=TYPING_METRICS.index))
+    n, spread = F.col(f"count_{pair}"), F.sqrt(F.col(f"sxx_{pair}") * F.col(f"syy_{pair}"))
+    # Rounding must not carry a value beyond 1.
+    value = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col(f"sxy_{pair}") / spread))
+    return F.when((n >= 2) & (spread > 0), value), n
+
+
 def correlation_matrix(typing_log: DataFrame) -> DataFrame:
     """All nine ordered Pearson correlations of x1, score and accuracy per series.
 
     Each pair uses the rows where both values exist; constant sides give null.
     """
-    frame = typing_frame(typing_log)
-    names = {"x1": F.col("x1_name"), "score": F.lit("score"), "accuracy": F.lit("accuracy")}
-    aggs = [F.first("x1_name").alias("x1_name")]
-    for i, a in enumerate(TYPING_METRICS):
-        for b in TYPING_METRICS[i:]:
-            aggs += [
-                F.regr_sxy(F.col(b), F.col(a)).alias(f"sxy_{a}_{b}"),
-                F.regr_sxx(F.col(b), F.col(a)).alias(f"sxx_{a}_{b}"),
-                F.regr_syy(F.col(b), F.col(a)).alias(f"syy_{a}_{b}"),
-                F.regr_count(F.col(b), F.col(a)).alias(f"n_{a}_{b}"),
-            ]
-    moments = frame.groupBy("series").agg(*aggs)
     cells = []
-    for a in TYPING_METRICS:
-        for b in TYPING_METRICS:
-            i, j = sorted((TYPING_METRICS.index(a), TYPING_METRICS.index(b)))
-            key = f"{TYPING_METRICS[i]}_{TYPING_METRICS[j]}"
-            n = F.col(f"n_{key}")
-            denom = F.sqrt(F.col(f"sxx_{key}") * F.col(f"syy_{key}"))
-            # Rounding must not carry a value beyond 1, nor a column's own one off it.
-            value = F.lit(1.0) if a == b else F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col(f"sxy_{key}") / denom))
-            corr = F.when((n >= 2) & (denom > 0), value)
-            cells.append(
-                F.struct(
-                    names[a].alias("metric_a"),
-                    names[b].alias("metric_b"),
-                    corr.alias("corr"),
-                    n.cast("long").alias("n"),
-                )
-            )
-    return moments.select("series", F.inline(F.array(*cells)))
+    for a, b in product(TYPING_METRICS, repeat=2):
+        corr, n = correlation(a, b)
+        names = _metric_name(a).alias("metric_a"), _metric_name(b).alias("metric_b")
+        cells.append(F.struct(*names, corr.alias("corr"), n.cast("long").alias("n")))
+    return typing_moments(typing_log).select("series", F.inline(F.array(*cells)))
 
 
 def histogram_bins(typing_log: DataFrame, bins: int = 5) -> DataFrame:
@@ -156,74 +177,47 @@ def _two_feature_ols(
     )
 
 
-def _fit_score_model(frame: DataFrame, keys: list[str]) -> DataFrame:
-    complete = F.col("x1").isNotNull() & F.col("score").isNotNull() & F.col("accuracy").isNotNull()
-    x1 = F.when(complete, F.col("x1"))
-    acc = F.when(complete, F.col("accuracy"))
-    y = F.when(complete, F.col("score"))
-    m = frame.groupBy(*keys).agg(
-        F.count(y).alias("n"),
-        F.avg(y).alias("_my"),
-        F.avg(x1).alias("_m1"),
-        F.avg(acc).alias("_m2"),
-        F.var_pop(x1).alias("_s11"),
-        F.var_pop(acc).alias("_s22"),
-        F.covar_pop(x1, acc).alias("_s12"),
-        F.covar_pop(x1, y).alias("_c1"),
-        F.covar_pop(acc, y).alias("_c2"),
-        F.var_pop(y).alias("_vy"),
-    )
-    b1, b2, b0, r2 = _two_feature_ols(
-        *[F.col(c) for c in ["n", "_my", "_m1", "_m2", "_s11", "_s22", "_s12", "_c1", "_c2", "_vy"]]
-    )
-    return m.select(
-        *keys,
-        "n",
-        b1.alias("coef_x1"),
-        b2.alias("coef_accuracy"),
-        b0.alias("intercept"),
-        r2.alias("r2"),
-    )
+def score_model() -> dict[str, Column]:
+    """Least squares of score on x1 and accuracy, from :func:`typing_moments`."""
+    moments = ["n_all", "avg_score_all", "avg_x1_all", "avg_accuracy_all", "var_x1_all", "var_accuracy_all"]
+    moments += ["cov_x1_accuracy_all", "cov_x1_score_all", "cov_accuracy_score_all", "var_score_all"]
+    return dict(zip(("coef_x1", "coef_accuracy", "intercept", "r2"), _two_feature_ols(*map(F.col, moments)), strict=True))
+
+
+def x1_model() -> dict[str, Column]:
+    """Least squares of x1 on accuracy, from :func:`typing_moments`; no slope where accuracy is constant."""
+    # In the pair's moments x1 is x and accuracy is y.
+    n, cross = F.col("count_x1_accuracy"), F.col("sxy_x1_accuracy")
+    x1_spread, accuracy_spread = F.col("sxx_x1_accuracy"), F.col("syy_x1_accuracy")
+    varying = accuracy_spread > 0
+    slope = F.when(varying, cross / accuracy_spread).otherwise(F.lit(0.0))
+    r2 = F.when(
+        varying & (x1_spread > 0), F.least(F.lit(1.0), cross * cross / (accuracy_spread * x1_spread))
+    ).otherwise(F.when(x1_spread > 0, F.lit(0.0)).otherwise(F.lit(1.0)))
+    intercept = F.col("avgx_x1_accuracy") - slope * F.col("avgy_x1_accuracy")
+    return {name: F.when(n > 0, value) for name, value in (("slope", slope), ("intercept", intercept), ("r2", r2))}
+
+
+def _columns(model: dict[str, Column]) -> list[Column]:
+    return [value.alias(name) for name, value in model.items()]
 
 
 def multiple_regression(typing_log: DataFrame) -> DataFrame:
     """Score on x1 and accuracy by least squares with intercept, per series."""
-    return _fit_score_model(typing_frame(typing_log), ["series", "course"])
+    moments = typing_moments(typing_log, ["series", "course"])
+    return moments.select("series", "course", F.col("n_all").alias("n"), *_columns(score_model()))
 
 
 def course_regression(typing_log: DataFrame) -> DataFrame:
     """One pooled score model per course, every learner's rows together."""
-    return _fit_score_model(typing_frame(typing_log), ["course"])
+    moments = typing_moments(typing_log, ["course"])
+    return moments.select("course", F.col("n_all").alias("n"), *_columns(score_model()))
 
 
 def simple_regression(typing_log: DataFrame) -> DataFrame:
     """x1 on accuracy alone per series: slope, intercept and in-sample r2."""
-    frame = typing_frame(typing_log)
-    both = F.col("x1").isNotNull() & F.col("accuracy").isNotNull()
-    x = F.when(both, F.col("accuracy"))
-    y = F.when(both, F.col("x1"))
-    m = frame.groupBy("series").agg(
-        F.count(x).alias("n"),
-        F.avg(x).alias("_mx"),
-        F.avg(y).alias("_my"),
-        F.var_pop(x).alias("_vx"),
-        F.var_pop(y).alias("_vy"),
-        F.covar_pop(x, y).alias("_cxy"),
-    )
-    varying = F.col("_vx") > 0
-    slope = F.when(varying, F.col("_cxy") / F.col("_vx")).otherwise(F.lit(0.0))
-    r2 = F.when(
-        varying & (F.col("_vy") > 0),
-        F.least(F.lit(1.0), F.col("_cxy") * F.col("_cxy") / (F.col("_vx") * F.col("_vy"))),
-    ).otherwise(F.when(F.col("_vy") > 0, F.lit(0.0)).otherwise(F.lit(1.0)))
-    has = F.col("n") > 0
-    return m.select(
-        "series",
-        "n",
-        F.when(has, slope).alias("slope"),
-        F.when(has, F.col("_my") - slope * F.col("_mx")).alias("intercept"),
-        F.when(has, r2).alias("r2"),
-    )
+    moments = typing_moments(typing_log)
+    return moments.select("series", F.col("count_x1_accuracy").cast("long").alias("n"), *_columns(x1_model()))
 
 
 def predict_score(models: DataFrame, scenarios: Sequence[tuple[float, float]] = DEFAULT_SCENARIOS) -> DataFrame:

@@ -7,23 +7,23 @@ joins on small per-series tables.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import reduce
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from progress_analytics.functions.metrics import course_of, learner_of
 from progress_analytics.operators.logs import PROFILE_METRICS, TYPING_PROFILES, has_any, long_metrics
-from progress_analytics.operators.periods import exact_mean, monthly_stats, weekly_stats
+from progress_analytics.operators.periods import STAT_COLUMNS, exact_mean, stats_by_grain
 from progress_analytics.operators.recency import latest_rank, overall_stats, recent_stats
 from progress_analytics.operators.relations import (
-    correlation_matrix,
-    multiple_regression,
-    population_stddev,
-    predict_score,
-    simple_regression,
+    TYPING_METRICS,
+    correlation,
+    score_model,
     typing_frame,
+    typing_moments,
+    x1_model,
 )
 
 SUMMARY_COLUMNS = ["series", "metric", "ordinal", "scope", "stat", "value", "text"]
@@ -88,72 +88,36 @@ def progress_summary(study_log: DataFrame, typing_log: DataFrame) -> DataFrame:
     return duration_summary(study_log).unionByName(metric_summary(typing_log)).select(*SUMMARY_COLUMNS)
 
 
-def _item(ordinal: int, section: str, term_a: Column, term_b: Column, value: Column) -> Column:
-    return F.struct(
-        F.lit(ordinal).cast("long").alias("ordinal"),
-        F.lit(section).alias("section"),
-        term_a.cast("string").alias("term_a"),
-        term_b.cast("string").alias("term_b"),
-        value.cast("double").alias("value"),
-    )
-
-
-def relationship_report(typing_log: DataFrame, scenarios: Sequence[tuple[float, float]]) -> DataFrame:
-    """Per typing series, 18 ordered items: correlations, spreads, both fits, prediction."""
-    names = typing_frame(typing_log).groupBy("series").agg(F.first("x1_name").alias("x1_name"))
+def relationship_report(typing_log: DataFrame, scenario: tuple[float, float]) -> DataFrame:
+    """Per typing series, 18 ordered items: correlations, spreads, both fits, prediction.
 
-    def pos(metric: Column) -> Column:
-        return F.when(metric.isin("volume", "speed"), 0).when(metric == "score", 1).otherwise(2)
-
-    corr = correlation_matrix(typing_log).select(
-        "series",
-        (1 + 3 * pos(F.col("metric_a")) + pos(F.col("metric_b"))).cast("long").alias("ordinal"),
-        F.lit("correlation").alias("section"),
-        F.col("metric_a").alias("term_a"),
-        F.col("metric_b").alias("term_b"),
-        F.col("corr").alias("value"),
-    )
-    spread = population_stddev(typing_log).select(
-        "series",
-        (10 + pos(F.col("metric"))).cast("long").alias("ordinal"),
-        F.lit("stddev").alias("section"),
-        F.col("metric").alias("term_a"),
-        F.lit(None).cast("string").alias("term_b"),
-        F.col("stddev").alias("value"),
-    )
-    fit = multiple_regression(typing_log).join(names, "series")
-    fit_items = fit.select(
-        "series",
-        F.inline(
-            F.array(
-                _item(13, "regression", F.col("x1_name"), F.lit("score"), F.col("coef_x1")),
-                _item(14, "regression", F.lit("accuracy"), F.lit("score"), F.col("coef_accuracy")),
-                _item(15, "regression", F.lit("r2"), F.lit(None).cast("string"), F.col("r2")),
-            )
-        ),
-    )
-    simple = simple_regression(typing_log).join(names, "series")
-    simple_items = simple.select(
-        "series",
-        F.inline(
-            F.array(
-                _item(16, "simple_regression", F.lit("accuracy"), F.col("x1_name"), F.col("slope")),
-                _item(17, "simple_regression", F.lit("r2"), F.lit(None).cast("string"), F.col("r2")),
-            )
-        ),
-    )
-    predicted = predict_score(multiple_regression(typing_log), scenarios).groupBy("series").agg(
-        F.first("predicted_score").alias("predicted_score")
-    )
-    skeleton = names.select(
-        "series",
-        F.lit(18).cast("long").alias("ordinal"),
-        F.lit("prediction").alias("section"),
-        F.lit("predicted_score").alias("term_a"),
-        F.lit(None).cast("string").alias("term_b"),
-    )
-    prediction = skeleton.join(predicted, "series", "left").withColumnRenamed("predicted_score", "value")
-    return reduce(DataFrame.unionByName, [corr, spread, fit_items, simple_items, prediction])
+    ``scenario`` is the what-if point, x1 and accuracy, whose score is predicted.
+    All items come from one record of moments per series.
+    """
+    name = {"x1": F.col("x1_name"), "score": F.lit("score"), "accuracy": F.lit("accuracy")}
+    fit, simple = score_model(), x1_model()
+    predicted = fit["intercept"] + fit["coef_x1"] * scenario[0] + fit["coef_accuracy"] * scenario[1]
+    items = [("correlation", name[a], name[b], correlation(a, b)[0]) for a, b in product(TYPING_METRICS, repeat=2)]
+    items += [("stddev", name[metric], None, F.sqrt(f"var_{metric}")) for metric in TYPING_METRICS]
+    items += [
+        ("regression", name["x1"], name["score"], fit["coef_x1"]),
+        ("regression", name["accuracy"], name["score"], fit["coef_accuracy"]),
+        ("regression", F.lit("r2"), None, fit["r2"]),
+        ("simple_regression", name["accuracy"], name["x1"], simple["slope"]),
+        ("simple_regression", F.lit("r2"), None, simple["r2"]),
+        ("prediction", F.lit("predicted_score"), None, predicted),
+    ]
+    cells = [
+        F.struct(
+            F.lit(ordinal).cast("long").alias("ordinal"),
+            F.lit(section).alias("section"),
+            term_a.alias("term_a"),
+            (F.lit(None).cast("string") if term_b is None else term_b).alias("term_b"),
+            value.cast("double").alias("value"),
+        )
+        for ordinal, (section, term_a, term_b, value) in enumerate(items, 1)
+    ]
+    return typing_moments(typing_log).select("series", F.inline(F.array(*cells)))
 
 
 def trend_series(log: DataFrame) -> DataFrame:
@@ -167,21 +131,16 @@ def trend_series(log: DataFrame) -> DataFrame:
         F.lit("value").alias("stat"),
         "value",
     )
-    parts = [rows]
-    for grain, stats in (("week", weekly_stats(log)), ("month", monthly_stats(log))):
-        parts.append(
-            stats.select(
-                "series",
-                F.lit(grain).alias("grain"),
-                F.col("period_end").cast("timestamp_ntz").alias("ts"),
-                F.lit(None).cast("long").alias("seq"),
-                "metric",
-                F.inline(
-                    F.array(*[F.struct(F.lit(s).alias("stat"), F.col(s).alias("value")) for s in ["median", "mean", "max", "min"]])
-                ),
-            )
-        )
-    return reduce(DataFrame.unionByName, parts)
+    cells = F.array(*[F.struct(F.lit(s).alias("stat"), F.col(s).alias("value")) for s in STAT_COLUMNS])
+    periods = stats_by_grain(log, ("week", "month")).select(
+        "series",
+        "grain",
+        F.col("period_end").cast("timestamp_ntz").alias("ts"),
+        F.lit(None).cast("long").alias("seq"),
+        "metric",
+        F.inline(cells),
+    )
+    return rows.unionByName(periods)
 
 
 def cluster_profile(clusters: DataFrame, averages: DataFrame, typing_log: DataFrame) -> DataFrame:

@@ -105,11 +105,13 @@ def select_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _typing(spark: SparkSession, root: str) -> DataFrame:
-    return logs.typing_log(load_tables(spark, root))
+    """Keystroke and speed logs, stored once so that a query can read them several times."""
+    return write_through(logs.typing_log(load_tables(spark, root)))
 
 
 def _log(spark: SparkSession, root: str) -> DataFrame:
-    return logs.canonical_log(load_tables(spark, root))
+    """Every log, stored once like :func:`_typing`."""
+    return write_through(logs.canonical_log(load_tables(spark, root)))
 
 
 # Periods --------------------------------------------------------------------------------------------
@@ -249,7 +251,7 @@ def metric_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def relationship_report(spark: SparkSession, root: str) -> DataFrame:
-    return reports.relationship_report(_typing(spark, root), relations.DEFAULT_SCENARIOS)
+    return reports.relationship_report(_typing(spark, root), relations.DEFAULT_SCENARIOS[0])
 
 
 def trend_series(spark: SparkSession, root: str) -> DataFrame:

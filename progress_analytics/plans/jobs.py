@@ -77,19 +77,15 @@ ANALYSIS_TABLES = [
 
 
 def course_clusters(typing_log: DataFrame, k: int = 3, restarts: int = 10, seed: int = 0) -> DataFrame:
-    """k-means per typing course over unscaled x1, score and accuracy.
-
-    Courses come from a fixed catalog, so the per-course centroid tables are
-    tiny and are kept on the driver between iterations.
-    """
+    """k-means per typing course over unscaled x1, score and accuracy."""
     frame = relations.typing_frame(typing_log)
-    model = km.fit_kmeans(frame, ["course"], ["x1", "score", "accuracy"], k, restarts, seed, small_groups=True)
-    labelled = km.assign_clusters(frame, model, ["course"], ["x1", "score", "accuracy"], small_groups=True)
+    model = km.fit_kmeans(frame, ["course"], ["x1", "score", "accuracy"], k, restarts, seed)
+    labelled = km.assign_clusters(frame, model, ["course"], ["x1", "score", "accuracy"])
     return labelled.select("course", "series", "seq", "cluster", "centroid_x1", "centroid_score", "centroid_accuracy")
 
 
 def log_clusters(typing_log: DataFrame, k: int = 3, restarts: int = 10, seed: int = 0) -> DataFrame:
-    """k-means per typing log; the number of logs grows with the data."""
+    """k-means per typing log."""
     frame = relations.typing_frame(typing_log)
     model = km.fit_kmeans(frame, ["series"], ["x1", "score", "accuracy"], k, restarts, seed)
     labelled = km.assign_clusters(frame, model, ["series"], ["x1", "score", "accuracy"])
@@ -111,11 +107,10 @@ def analysis_job(spark: SparkSession, tables: LogTables, out_dir: str) -> DataFr
     """The analysis run over typing logs; returns the stored relationship report."""
     _discard(spark, out_dir, ANALYSIS_TABLES)
     typing = logs.typing_log(tables).persist()
-    scenarios = relations.DEFAULT_SCENARIOS
     write_table(reports.metric_summary(typing), f"{out_dir}/metric_summary")
     write_table(periods.weekly_stats(typing), f"{out_dir}/weekly_stats")
     write_table(periods.monthly_stats(typing), f"{out_dir}/monthly_stats")
-    write_table(reports.relationship_report(typing, scenarios), f"{out_dir}/relationship_report")
+    write_table(reports.relationship_report(typing, relations.DEFAULT_SCENARIOS[0]), f"{out_dir}/relationship_report")
     write_table(relations.histogram_bins(typing), f"{out_dir}/histogram_bins")
     write_table(recency.moving_average(typing), f"{out_dir}/moving_average")
     write_table(course_clusters(typing), f"{out_dir}/kmeans_clusters", ["course"])
@@ -153,7 +148,7 @@ def publish_report_tables(
         "summary": reports.progress_summary(study, typing).join(course_of_series, "series"),
         "weekly_stats": periods.weekly_stats(log).join(course_of_series, "series"),
         "monthly_stats": periods.monthly_stats(log).join(course_of_series, "series"),
-        "relationship_report": reports.relationship_report(typing, relations.DEFAULT_SCENARIOS).join(
+        "relationship_report": reports.relationship_report(typing, relations.DEFAULT_SCENARIOS[0]).join(
             course_of_series, "series"
         ),
     }

@@ -24,20 +24,16 @@ def with_upload_time(rows: DataFrame, workbooks: DataFrame) -> DataFrame:
     return rows.join(workbooks.select("workbook_id", "uploaded_at"), "workbook_id", "left")
 
 
-def latest_rows(rows: DataFrame, workbooks: DataFrame) -> DataFrame:
-    """One row per (series, seq): the copy from the most recent upload holding it.
+def latest_rows(rows: DataFrame, workbooks: DataFrame, keys: tuple[str, ...] = ("series", "seq")) -> DataFrame:
+    """One row per key: the copy from the most recent upload holding it.
 
-    Columns pass through unchanged.  The top-1 per key is planned as a
-    ``WindowGroupLimit``, which already drops older versions before the shuffle.
+    Columns pass through unchanged.  Few rows have older versions, so combining
+    them before the shuffle would only sort; rows are dealt out by key first.
     """
-    cols = rows.columns
-    w = Window.partitionBy("series", "seq").orderBy(F.desc("uploaded_at"), F.desc("workbook_id"))
-    return (
-        with_upload_time(rows, workbooks)
-        .withColumn("_version", F.row_number().over(w))
-        .filter(F.col("_version") == 1)
-        .select(*cols)
-    )
+    cells = ["uploaded_at", "workbook_id", *(c for c in rows.columns if c not in (*keys, "workbook_id"))]
+    versions = with_upload_time(rows, workbooks).repartition(*keys)
+    newest = versions.groupBy(*keys).agg(F.max(F.struct(*cells)).alias("newest"))
+    return newest.select(*keys, "newest.*").select(*rows.columns)
 
 
 def _distinct_versions(rows: DataFrame) -> DataFrame:

@@ -101,8 +101,8 @@ def test_kmeans_recovers_planted_groups(spark):
         for _ in range(30):
             rows.append(("g", centre + rng.uniform(-3, 3), centre + rng.uniform(-3, 3), centre + rng.uniform(-3, 3)))
     df = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "id long, g string, a double, b double, c double")
-    model = kmeans.fit_kmeans(df, ["g"], ["a", "b", "c"], small_groups=True)
-    labelled = kmeans.assign_clusters(df, model, ["g"], ["a", "b", "c"], small_groups=True).collect()
+    model = kmeans.fit_kmeans(df, ["g"], ["a", "b", "c"])
+    labelled = kmeans.assign_clusters(df, model, ["g"], ["a", "b", "c"]).collect()
     for r in labelled:
         expected = {0.0: 0, 100.0: 1, 200.0: 2}[min((0.0, 100.0, 200.0), key=lambda c: abs(c - r.a))]
         assert r.cluster == expected
@@ -215,11 +215,75 @@ def test_correlations_stay_within_one(spark):
 def test_cluster_reports(spark, typing):
     clusters = kmeans.assign_clusters(
         relations.typing_frame(typing),
-        kmeans.fit_kmeans(relations.typing_frame(typing), ["course"], ["x1", "score", "accuracy"], small_groups=True),
-        ["course"], ["x1", "score", "accuracy"], small_groups=True,
+        kmeans.fit_kmeans(relations.typing_frame(typing), ["course"], ["x1", "score", "accuracy"]),
+        ["course"], ["x1", "score", "accuracy"],
     )
     from progress_analytics.operators import recency
     profile = reports.cluster_profile(clusters, recency.moving_average(typing), typing).collect()
     assert sum(r.rows for r in profile) == 6
     pairs = reports.cluster_pairs(clusters, typing)
     assert pairs.count() == 18
+
+
+def test_relationship_report_has_every_item(typing):
+    rows = sorted(reports.relationship_report(typing, (600.0, 98.0)).collect(), key=lambda r: r.ordinal)
+    assert [r.ordinal for r in rows] == list(range(1, 19))
+    names = ["volume", "score", "accuracy"]
+    corr = {(r.metric_a, r.metric_b): r.corr for r in relations.correlation_matrix(typing).collect()}
+    spread = {r.metric: r.stddev for r in relations.population_stddev(typing).collect()}
+    expected = [("correlation", a, b, corr[a, b]) for a in names for b in names]
+    expected += [("stddev", m, None, spread[m]) for m in names]
+    expected += [("regression", "volume", "score", 10.424383), ("regression", "accuracy", "score", 46.826968)]
+    expected += [("regression", "r2", None, 0.999952), ("simple_regression", "accuracy", "volume", 3.142172)]
+    expected += [("simple_regression", "r2", None, 0.337868), ("prediction", "predicted_score", None, 6431.893352)]
+    for row, (section, a, b, value) in zip(rows, expected, strict=True):
+        assert (row.section, row.term_a, row.term_b) == (section, a, b)
+        assert row.value == pytest.approx(value, abs=1e-4)
+
+
+def test_relationship_report_of_a_log_without_values(spark):
+    typing = _typing_from_points(spark, [("e", None, None, None), ("one", 3.0, 4.0, 5.0)])
+    rows = {(r.series, r.ordinal): r.value for r in reports.relationship_report(typing, (600.0, 98.0)).collect()}
+    assert len(rows) == 36 and all(rows["e", i] is None for i in range(1, 19))
+    assert rows["one", 1] is None and rows["one", 10] == 0 and rows["one", 18] == 4.0
+
+
+def _short_logs(rng, groups):
+    """Logs of few rows, each with a value typed tenfold."""
+    rows = []
+    for g in range(groups):
+        n = rng.randint(1, 40)
+        for i in range(n):
+            a, b = rng.randint(3, 9) * (10 if i == 1 else 1), rng.randint(90, 99)
+            rows.append((f"g{g}", float(a), float(b), float(a * 3 + (100 - b) * rng.randint(0, 6))))
+    return rows
+
+
+@pytest.mark.parametrize("local_points", [100_000, 15])
+def test_tree_importance_of_short_logs(spark, local_points):
+    """Every log agrees with its exact tree, grown in one task or split step by step."""
+    rows = _short_logs(random.Random(13), 60 if local_points > 15 else 12)
+    df = spark.createDataFrame(rows, "g string, a double, b double, y double")
+    found = tree.tree_importance(df, ["g"], ["a", "b"], "y", local_points=local_points).collect()
+    got = {(r.g, r.feature): r.importance for r in found}
+    for g in {r[0] for r in rows}:
+        mine = [r for r in rows if r[0] == g]
+        gains = _exact_tree_gains(np.array([r[1:3] for r in mine]), np.array([r[3] for r in mine]))
+        exact = gains / gains.sum() if gains.sum() > 0 else gains
+        assert (got[g, "a"], got[g, "b"]) == pytest.approx(tuple(exact), abs=1e-6)
+
+
+def test_tree_of_constant_targets_has_no_importance(spark):
+    df = spark.createDataFrame([("g", 1.0, 2.0, 0.1), ("g", 2.0, 2.0, 0.1), ("g", 3.0, 1.0, 0.1), ("one", 1.0, 1.0, 5.0)],
+                               "g string, a double, b double, y double")
+    assert {r.importance for r in tree.tree_importance(df, ["g"], ["a", "b"], "y").collect()} == {0.0}
+
+
+def test_kmeans_in_steps_costs_as_much_as_in_one_task(spark):
+    rng = random.Random(14)
+    rows = [(g, rng.gauss(g * 5 + 30 * rng.randrange(3), 4), rng.gauss(0, 9)) for g in range(3) for _ in range(150)]
+    df = spark.createDataFrame(rows, "g int, a double, b double")
+    costs = [
+        {r.g: r.cost for r in kmeans.fit_kmeans(df, ["g"], ["a", "b"], local_points=n).collect()} for n in (1000, 10)
+    ]
+    assert costs[0] == pytest.approx(costs[1], rel=0.01)

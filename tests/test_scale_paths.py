@@ -48,3 +48,11 @@ def test_results_ignore_input_partitioning(spark, log):
     a = recency.latest_rank(log)
     b = recency.latest_rank(shuffled)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_log_reads_each_uploaded_table_once(spark):
+    """Sheet rows are stored once; what follows reads only the stored ones."""
+    root = data_dir("sf0.001")
+    log = logs.canonical_log(load_tables(spark, root))
+    tables = {path.rsplit("/", 1)[-1] for path in log.inputFiles() if root in path}
+    assert tables <= {"practice_courses.parquet"}
