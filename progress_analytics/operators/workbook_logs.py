@@ -1,8 +1,8 @@
 """Practice logs from uploaded workbook files.
 
 Every file holds its logs whole, so a log is the sheet of its name in the
-learner's latest readable file that has it.  File names and sheets are listed
-first; only the sheets chosen are then decoded.
+learner's latest readable file that has it.  Files are decoded once and stored as
+rows, from which the latest versions are taken.
 """
 
 from __future__ import annotations
@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from progress_analytics.operators.logs import derived_metrics, to_log_schema, trim_trailing_blanks
+from progress_analytics.plans.checkpoints import write_through
 from progress_analytics.sources.tables import ROW_METRICS, ROW_TABLES
-from progress_analytics.sources.workbooks import list_sheets, scan_sheets, sheet_time
+from progress_analytics.sources.workbooks import scan_sheets, sheet_time
 
 #: Headers of the built-in log formats and the cells they stand for.
 BUILT_IN_HEADERS = {
@@ -28,6 +29,9 @@ BUILT_IN_HEADERS = {
     "総打数": "typed_total",
 }
 
+#: Columns of files without usable headers, by the profile of the sheet's course.
+BUILT_IN_PLACES = {profile: dict(enumerate(ROW_METRICS[table], start=2)) for table, profile in ROW_TABLES.items()}
+
 
 @dataclass(frozen=True)
 class LogFormat:
@@ -44,22 +48,21 @@ class LogFormat:
     profile: str = "keystroke"
 
 
-def file_sheets(files: DataFrame) -> DataFrame:
-    """Sheets and reading errors of uploaded files, with learner, file and upload time."""
-    return list_sheets(files, ["learner_id", "file_id", "uploaded_at"])
+def read_uploads(files: DataFrame, columns: dict, sheets: list[str]) -> DataFrame:
+    """All versions of the named sheets, and the files' sheets and errors, stored once."""
+    return write_through(scan_sheets(files, columns, ["learner_id", "file_id", "uploaded_at"], sheets, with_files=True))
 
 
-def latest_sheet_rows(files: DataFrame, sheets: DataFrame, names: list[str], headers: dict[str, str]) -> DataFrame:
-    """Rows of each learner's latest version of the sheets in ``names``, with ``series`` and ``ts``.
+def latest_sheet_rows(uploads: DataFrame, sheets: list[str]) -> DataFrame:
+    """Rows of each learner's latest version of the sheets, with ``series`` and ``ts``.
 
-    ``sheets`` is the result of :func:`file_sheets`.
+    ``uploads`` is the result of :func:`read_uploads`.
     """
     newest = F.max_by("file_id", F.struct("uploaded_at", "file_id"))
-    chosen = sheets.where(F.col("sheet").isin(names)).groupBy("learner_id", "sheet").agg(newest.alias("file_id"))
-    # A file has a handful of wanted sheets, so the list stays short.
-    wanted = chosen.groupBy("file_id").agg(F.collect_set("sheet").alias("wanted"))
-    rows = scan_sheets(files.join(wanted, "file_id"), headers, ["learner_id"], "wanted")
-    return rows.withColumns(
+    present = uploads.where(F.col("seq").isNull() & F.col("sheet").isin(sheets))
+    chosen = present.groupBy("learner_id", "sheet").agg(newest.alias("file_id"))
+    rows = uploads.where("seq is not null").join(chosen, ["learner_id", "sheet", "file_id"])
+    return rows.drop("file_id", "uploaded_at", "error").withColumns(
         {"series": F.concat_ws("/", F.col("learner_id").cast("string"), "sheet"), "ts": sheet_time()}
     ).dropDuplicates(["series", "seq"])
 
@@ -80,7 +83,8 @@ def built_in_logs(rows: DataFrame, courses: DataFrame) -> DataFrame:
 
 def own_format_log(files: DataFrame, log_format: LogFormat) -> DataFrame:
     """Logs of a format that the caller declares, ready for every statistic."""
-    rows = latest_sheet_rows(files, file_sheets(files), [log_format.sheet], log_format.headers)
+    sheets = [log_format.sheet]
+    rows = latest_sheet_rows(read_uploads(files, log_format.headers, sheets), sheets)
     return trim_trailing_blanks(rows, list(log_format.headers.values())).select(
         "series",
         "learner_id",

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from progress_analytics.functions.dates import SHEET_DAY_OFFSET, parse_sheet_date, serial_to_timestamp
-from progress_analytics.operators import logs, periods, recency, relations, reports, trends
+from progress_analytics.operators import insights, logs, periods, recency, relations, reports, trends
 from progress_analytics.operators.workbook_logs import BUILT_IN_HEADERS, LogFormat, own_format_log
 from progress_analytics.plans import jobs, workbook_jobs
 from progress_analytics.plans.checkpoints import ensure_checkpoint_dir, write_through
@@ -222,13 +222,13 @@ def kmeans_per_log(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cluster_profile(spark: SparkSession, root: str) -> DataFrame:
-    typing = _typing(spark, root).persist()
+    typing = _typing(spark, root)
     clusters = jobs.course_clusters(typing)
     return reports.cluster_profile(clusters, recency.moving_average(typing), typing)
 
 
 def cluster_pairs(spark: SparkSession, root: str) -> DataFrame:
-    typing = _typing(spark, root).persist()
+    typing = _typing(spark, root)
     return reports.cluster_pairs(jobs.course_clusters(typing), typing)
 
 
@@ -240,6 +240,20 @@ def feature_importance_per_log(spark: SparkSession, root: str) -> DataFrame:
     return jobs.log_importance(_typing(spark, root))
 
 
+# Insights -------------------------------------------------------------------------------------------
+
+def suspect_entries(spark: SparkSession, root: str) -> DataFrame:
+    return insights.suspect_entries(_log(spark, root))
+
+
+def cross_game_standing(spark: SparkSession, root: str) -> DataFrame:
+    return insights.cross_game_standing(_typing(spark, root))
+
+
+def score_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return insights.score_forecast(_typing(spark, root))
+
+
 # Reports ---------------------------------------------------------------------------------------------
 
 def duration_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -323,6 +337,11 @@ def ingest_workbook_files(spark: SparkSession, root: str) -> DataFrame:
     return workbook_jobs.ingest_workbook_files(files, courses, scratch_dir(spark, "workbook-ingest"))
 
 
+def ingest_archive_files(spark: SparkSession, root: str) -> DataFrame:
+    files, courses = read_table(spark, root, "archive_files"), read_table(spark, root, "practice_courses")
+    return workbook_jobs.ingest_archive_files(files, courses, scratch_dir(spark, "archive-ingest"))
+
+
 def user_defined_format(spark: SparkSession, root: str) -> DataFrame:
     log = write_through(own_format_log(read_table(spark, root, "workbook_files"), NUMPAD_FORMAT))
     return reports.metric_summary(log)

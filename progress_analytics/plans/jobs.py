@@ -8,11 +8,16 @@ this run's.  Output folders are arguments; nothing here deletes files.
 
 from __future__ import annotations
 
+import uuid
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from progress_analytics.functions.metrics import course_of
 from progress_analytics.operators import kmeans as km
 from progress_analytics.operators import logs, periods, recency, relations, reports, tree
+from progress_analytics.plans.checkpoints import read_or_empty, write_through
 from progress_analytics.sources.current import quarantine_bad_dates
 from progress_analytics.sources.tables import LogTables
 
@@ -27,7 +32,8 @@ def write_table(
     writer.save(path)
 
 
-def _discard(spark: SparkSession, out_dir: str, names: list[str]) -> None:
+def discard(spark: SparkSession, out_dir: str, names: list[str]) -> None:
+    """Empties the named tables, so that a stopped run never leaves earlier output beside its own."""
     for name in names:
         spark.range(0).write.mode("overwrite").parquet(f"{out_dir}/{name}")
 
@@ -38,7 +44,7 @@ def ingest_practice_logs(spark: SparkSession, tables: LogTables, out_dir: str) -
     Rows with unreadable date text keep a null ts and are listed in the
     ``quarantine_bad_dates`` table written beside the log.
     """
-    _discard(spark, out_dir, ["canonical_log", "quarantine_bad_dates"])
+    discard(spark, out_dir, ["canonical_log", "quarantine_bad_dates"])
     write_table(quarantine_bad_dates(tables), f"{out_dir}/quarantine_bad_dates")
     write_table(logs.canonical_log(tables), f"{out_dir}/canonical_log", ["course"])
     return read_log(spark, f"{out_dir}/canonical_log")
@@ -57,8 +63,8 @@ def progress_report_job(spark: SparkSession, tables: LogTables, out_dir: str) ->
 
     Yearly statistics are no part of this report.  Returns the stored summary.
     """
-    _discard(spark, out_dir, REPORT_TABLES)
-    log = logs.canonical_log(tables).persist()
+    discard(spark, out_dir, REPORT_TABLES)
+    log = write_through(logs.canonical_log(tables))
     study = log.filter(F.col("profile") == "duration")
     typing = log.filter(F.col("profile").isin(*logs.TYPING_PROFILES))
     write_table(reports.progress_summary(study, typing), f"{out_dir}/summary", ["metric"])
@@ -66,7 +72,6 @@ def progress_report_job(spark: SparkSession, tables: LogTables, out_dir: str) ->
     write_table(periods.monthly_stats(log), f"{out_dir}/monthly_stats")
     write_table(reports.trend_series(log), f"{out_dir}/trend_series", ["grain"])
     write_table(recency.timeline_anchors(log), f"{out_dir}/timeline_anchors")
-    log.unpersist()
     return spark.read.parquet(f"{out_dir}/summary").select(*reports.SUMMARY_COLUMNS)
 
 
@@ -105,8 +110,8 @@ def log_importance(typing_log: DataFrame) -> DataFrame:
 
 def analysis_job(spark: SparkSession, tables: LogTables, out_dir: str) -> DataFrame:
     """The analysis run over typing logs; returns the stored relationship report."""
-    _discard(spark, out_dir, ANALYSIS_TABLES)
-    typing = logs.typing_log(tables).persist()
+    discard(spark, out_dir, ANALYSIS_TABLES)
+    typing = write_through(logs.typing_log(tables))
     write_table(reports.metric_summary(typing), f"{out_dir}/metric_summary")
     write_table(periods.weekly_stats(typing), f"{out_dir}/weekly_stats")
     write_table(periods.monthly_stats(typing), f"{out_dir}/monthly_stats")
@@ -119,49 +124,62 @@ def analysis_job(spark: SparkSession, tables: LogTables, out_dir: str) -> DataFr
     write_table(reports.cluster_profile(clusters, averages, typing), f"{out_dir}/cluster_profile")
     write_table(reports.cluster_pairs(clusters, typing), f"{out_dir}/cluster_pairs", ["course"])
     write_table(course_importance(typing), f"{out_dir}/feature_importance")
-    typing.unpersist()
     return spark.read.parquet(f"{out_dir}/relationship_report")
 
 
 PUBLISHED_REPORTS = ["summary", "weekly_stats", "monthly_stats", "relationship_report"]
+MANIFEST = "position bigint, run string, mode string, courses array<string>, columns map<string, string>"
 
 
 def publish_report_tables(
     spark: SparkSession, tables: LogTables, out_dir: str, mode: str = "reset", courses: list[str] | None = None
 ) -> DataFrame:
-    """Write the main reports as datasets partitioned by course.
-
-    ``reset`` replaces each dataset whole (static partition overwrite); ``add``
-    replaces only the partitions of the courses written (dynamic overwrite),
-    keeping the others.  Returns (report, course, row_count) of what is stored.
+    """Publishes the main reports as datasets partitioned by course, of all courses by default.
+
+    After ``reset`` only this run's reports are visible; ``add`` replaces those
+    of its courses, also where a course has no rows any more, and keeps others.
+    Every run writes to folders of its own and counts once its row in the
+    ``manifest`` is written, so readers see a run whole or not at all.  Files of
+    earlier runs stay until someone removes them.  Read a report with
+    :func:`published_report`.  Returns (report, course, row_count) of what is visible.
     """
     if mode not in ("reset", "add"):
         raise ValueError("mode must be 'reset' or 'add'")
     log = logs.canonical_log(tables)
-    if courses is not None:
-        log = log.filter(F.col("course").isin(*courses))
-    log = log.persist()
+    log = write_through(log if courses is None else log.filter(F.col("course").isin(*courses)))
     study = log.filter(F.col("profile") == "duration")
     typing = log.filter(F.col("profile").isin(*logs.TYPING_PROFILES))
-    course_of_series = log.select("series", "course").distinct()
     computed = {
-        "summary": reports.progress_summary(study, typing).join(course_of_series, "series"),
-        "weekly_stats": periods.weekly_stats(log).join(course_of_series, "series"),
-        "monthly_stats": periods.monthly_stats(log).join(course_of_series, "series"),
-        "relationship_report": reports.relationship_report(typing, relations.DEFAULT_SCENARIOS[0]).join(
-            course_of_series, "series"
-        ),
+        "summary": reports.progress_summary(study, typing),
+        "weekly_stats": periods.weekly_stats(log),
+        "monthly_stats": periods.monthly_stats(log),
+        "relationship_report": reports.relationship_report(typing, relations.DEFAULT_SCENARIOS[0]),
     }
-    overwrite = "static" if mode == "reset" else "dynamic"
-    for name, df in computed.items():
-        write_table(df, f"{out_dir}/{name}", ["course"], overwrite)
-    log.unpersist()
+    run = uuid.uuid4().hex
+    for name, report in computed.items():
+        placed = report.withColumn("course", course_of("series"))
+        placed.write.partitionBy("course").parquet(f"{out_dir}/{name}/run={run}")
+    covered = courses or [row.course for row in tables.courses.select("course").collect()]  # a fixed handful
+    columns = {name: ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in r.schema) for name, r in computed.items()}
+    last = read_or_empty(spark, f"{out_dir}/manifest", MANIFEST).agg(F.max("position")).first()[0] or 0
+    entry = spark.createDataFrame([(last + 1, run, mode, covered, columns)], MANIFEST)
+    entry.coalesce(1).write.mode("append").parquet(f"{out_dir}/manifest")
     stored = [
-        spark.read.parquet(f"{out_dir}/{name}").groupBy("course").agg(F.count(F.lit(1)).alias("row_count"))
+        published_report(spark, out_dir, name).groupBy("course").agg(F.count("*").alias("row_count"))
         .select(F.lit(name).alias("report"), "course", "row_count")
         for name in PUBLISHED_REPORTS
     ]
-    out = stored[0]
-    for part in stored[1:]:
-        out = out.unionByName(part)
-    return out
+    return reduce(DataFrame.unionByName, stored)
+
+
+def published_report(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    """A report as last published, with its ``course``."""
+    runs = spark.read.parquet(f"{out_dir}/manifest").orderBy("position").collect()  # one row per run
+    current: dict[str, str] = {}
+    for entry in runs:
+        if entry.mode == "reset":
+            current = {}
+        current |= dict.fromkeys(entry.courses, entry.run)
+    columns = runs[-1].columns[name]
+    stored = spark.read.schema(f"{columns}, course string, run string").parquet(f"{out_dir}/{name}")
+    return stored.where(F.concat_ws("/", "run", "course").isin([f"{r}/{c}" for c, r in current.items()])).drop("run")

@@ -1,6 +1,6 @@
 """Scheduled runs on uploaded workbook files: ingest them, and write report workbooks.
 
-Both overwrite their tables in ``out_dir``, so a rerun replaces the output.
+They first empty their tables in ``out_dir``, so a stopped run leaves no earlier output.
 """
 
 from __future__ import annotations
@@ -12,30 +12,55 @@ from pyspark.sql import functions as F
 from progress_analytics.functions.dates import is_bad_date_text
 from progress_analytics.functions.metrics import course_of, learner_of
 from progress_analytics.operators import logs, reports
-from progress_analytics.operators.workbook_logs import BUILT_IN_HEADERS, built_in_logs, file_sheets, latest_sheet_rows
+from progress_analytics.operators.workbook_logs import (
+    BUILT_IN_HEADERS,
+    BUILT_IN_PLACES,
+    built_in_logs,
+    latest_sheet_rows,
+    read_uploads,
+)
 from progress_analytics.plans.checkpoints import write_through
-from progress_analytics.plans.jobs import read_log, write_table
+from progress_analytics.plans.jobs import discard, read_log, write_table
 from progress_analytics.sources.workbooks import read_cells, workbook_bytes
 
 
-def ingest_workbook_files(files: DataFrame, courses: DataFrame, out_dir: str) -> DataFrame:
-    """One canonical log of the built-in formats from the latest sheets of every learner.
+LOG_TABLES = ["canonical_log", "unreadable_files", "quarantine_bad_dates"]
 
-    Writes ``canonical_log``, ``unreadable_files`` and ``quarantine_bad_dates``
-    (date texts that could not be read) and returns the stored log.
-    """
+
+def _ingest(files: DataFrame, courses: DataFrame, columns: dict, sheets: list[str], out_dir: str) -> DataFrame:
     spark = files.sparkSession
-    sheets = write_through(file_sheets(files))
-    unreadable = sheets.where("error is not null").select("file_id", "learner_id", "uploaded_at", "error")
+    discard(spark, out_dir, LOG_TABLES)
+    uploads = read_uploads(files, columns, sheets)
+    unreadable = uploads.where("error is not null").select("file_id", "learner_id", "uploaded_at", "error")
     write_table(unreadable, f"{out_dir}/unreadable_files")
-    names = [row.course for row in courses.select("course").collect()]  # a fixed handful
-    rows = write_through(latest_sheet_rows(files, sheets, names, BUILT_IN_HEADERS))
+    rows = write_through(latest_sheet_rows(uploads, sheets))
     bad = rows.where(is_bad_date_text()).select("series", "seq", "date_text")
     write_table(bad, f"{out_dir}/quarantine_bad_dates")
     write_table(built_in_logs(rows, courses), f"{out_dir}/canonical_log", ["course"])
     return read_log(spark, f"{out_dir}/canonical_log")
 
 
+def ingest_workbook_files(files: DataFrame, courses: DataFrame, out_dir: str) -> DataFrame:
+    """One canonical log of the built-in formats from the latest sheets of every learner.
+
+    Writes ``canonical_log``, ``unreadable_files`` and ``quarantine_bad_dates``
+    (date texts that could not be read) and returns the stored log.
+    """
+    sheets = [row.course for row in courses.select("course").collect()]  # a fixed handful
+    return _ingest(files, courses, BUILT_IN_HEADERS, sheets, out_dir)
+
+
+def ingest_archive_files(files: DataFrame, courses: DataFrame, out_dir: str) -> DataFrame:
+    """:func:`ingest_workbook_files` for old workbooks, whose headers can't be trusted.
+
+    Columns are taken by position, as the profile of a sheet's course lays them
+    out.  Dates follow each workbook's own date system.
+    """
+    profiles = {row.course: row.profile for row in courses.select("course", "profile").collect()}  # a fixed handful
+    places = {course: BUILT_IN_PLACES[profile] for course, profile in profiles.items()}
+    return _ingest(files, courses, places, list(places), out_dir)
+
+
 STATS = ("中央値", "平均", "最小値", "最大値")
 #: First column of a study report, from row 1 on.
 STUDY_LABELS = (
@@ -129,6 +154,7 @@ def workbook_report_job(files: DataFrame, courses: DataFrame, out_dir: str) -> D
     table ``report_workbooks``; any store that Spark writes to can hold it.
     Returns the cells of the stored files.
     """
+    discard(files.sparkSession, out_dir, ["report_workbooks"])
     log = ingest_workbook_files(files, courses, out_dir)
     write_table(report_workbooks(report_cells(log)), f"{out_dir}/report_workbooks")
     return read_cells(files.sparkSession.read.parquet(f"{out_dir}/report_workbooks"), ["learner_id"])

@@ -89,6 +89,8 @@ RAW_SCHEMAS["workbook_files"] = T.StructType(
     ]
 )
 
+RAW_SCHEMAS["archive_files"] = T.StructType([f for f in RAW_SCHEMAS["workbook_files"] if f.name != "file_name"])
+
 #: The three sheet-row tables and the log format each one carries.
 ROW_TABLES = {"study_rows": "duration", "speed_rows": "speed", "keystroke_rows": "keystroke"}
 

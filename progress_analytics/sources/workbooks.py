@@ -18,6 +18,7 @@ import zipfile
 import zlib
 from collections.abc import Iterable, Iterator
 from datetime import datetime
+from itertools import islice
 from xml.etree import ElementTree
 from xml.parsers import expat
 from xml.sax.saxutils import escape, quoteattr
@@ -46,8 +47,12 @@ UNREADABLE = (zipfile.BadZipFile, ElementTree.ParseError, expat.ExpatError, KeyE
 BATCH_ROWS = 20_000
 
 
+#: Days from 1899-12-30 to 1904-01-01, where dates of some workbooks begin.
+DAYS_TO_1904 = 1462
+
+
 class DateSerial(float):
-    """Number of a cell that is formatted as a date."""
+    """Number of a cell that is formatted as a date, in days since 1899-12-30."""
 
 
 def _text_of(node) -> str:
@@ -63,6 +68,9 @@ class Workbook:
         book = ElementTree.fromstring(self.zip.read("xl/workbook.xml"))
         links = ElementTree.fromstring(self.zip.read("xl/_rels/workbook.xml.rels"))
         targets = {link.get("Id"): link.get("Target") for link in links}
+        settings = book.find(f"{_M}workbookPr")
+        since_1904 = settings is not None and settings.get("date1904", "0").lower() in ("1", "true", "on")
+        self.date_shift = DAYS_TO_1904 if since_1904 else 0
         self.parts = {}
         for sheet in book.iter(f"{_M}sheet"):
             target = targets[sheet.get(f"{{{LINKS}}}id")]
@@ -84,11 +92,10 @@ class Workbook:
         formats = styles.findall(f"{_M}cellXfs/{_M}xf")
         return {place for place, style in enumerate(formats) if int(style.get("numFmtId", 0)) in dates}
 
-    def check(self) -> None:
-        """Raises unless every sheet is complete, well-formed XML."""
-        for part in self.parts.values():
-            with self.zip.open(part) as source:
-                expat.ParserCreate().ParseFile(source)
+    def check(self, sheet: str) -> None:
+        """Raises unless the sheet is complete, well-formed XML."""
+        with self.zip.open(self.parts[sheet]) as source:
+            expat.ParserCreate().ParseFile(source)
 
     def _value(self, cell) -> float | str | None:
         kind = cell.get("t", "n")
@@ -105,7 +112,9 @@ class Workbook:
             return DateSerial((moment - datetime(1899, 12, 30)).total_seconds() / 86400)
         if kind != "n":
             return text
-        return (DateSerial if int(cell.get("s", 0)) in self.date_styles else float)(text)
+        number = float(text)
+        # Only numbers shown as dates follow the workbook's date system; others were typed as they are.
+        return DateSerial(number + self.date_shift) if int(cell.get("s", 0)) in self.date_styles else number
 
     def rows(self, sheet: str) -> Iterator[tuple[int, dict[int, float | str]]]:
         """(row number, {column number: value}) of the rows stored; both count from 1."""
@@ -134,14 +143,19 @@ class Workbook:
 
 
 def sheet_records(
-    book: Workbook, sheet: str, columns: dict[str, str], header_row: int = 1, last_row: int | None = None
+    book: Workbook,
+    sheet: str,
+    columns: dict[str, str] | dict[int, str],
+    header_row: int = 1,
+    last_row: int | None = None,
 ) -> Iterator[dict]:
     """Rows below the header up to the last one with a date or a wanted value.
 
-    Blank rows in between are part of the sheet and are returned, whether the
-    file stores them or not.
+    ``columns`` names the values by header text or by column number.  Blank rows
+    in between are part of the sheet and are returned, whether the file stores
+    them or not.
     """
-    places: dict[str, int] = {}
+    places = {name: column for column, name in columns.items() if isinstance(column, int)}
     done = header_row
     for number, cells in book.rows(sheet):
         if number == header_row:
@@ -168,32 +182,39 @@ def sheet_records(
         }
 
 
-def _decode(files: DataFrame, keys: list[str], fields: str, records) -> DataFrame:
-    """``keys`` and ``fields`` of the records that ``records(file row)`` gives for each file."""
+def _decode(files: DataFrame, keys: list[str], fields: str, records, failed=None) -> DataFrame:
+    """``keys`` and ``fields`` of the records that ``records(file row)`` gives for each file.
+
+    A file's records count only once all were read.  If it is unreadable, those
+    of ``failed(error)`` take their place; without ``failed`` the run stops.
+    """
     made = T.StructType.fromDDL(fields)
     schema = T.StructType([files.schema[key] for key in keys] + made.fields)
-    names = made.fieldNames()
+    names, target = made.fieldNames(), to_arrow_schema(schema)
 
-    target = to_arrow_schema(schema)
-
-    def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack(origin: pa.RecordBatch, rows: list[dict]) -> pa.RecordBatch:
+        repeated = origin.take(pa.array([0] * len(rows), pa.int64()))
+        known = [repeated.column(key).cast(target.field(key).type) for key in keys]
+        new = [pa.array([row.get(name) for row in rows], target.field(name).type) for name in names]
+        return pa.RecordBatch.from_arrays(known + new, names=keys + names)
 
-        def pack(origin: pa.RecordBatch, rows: list[dict]) -> pa.RecordBatch:
-            repeated = origin.take(pa.array([0] * len(rows), pa.int64()))
-            known = [repeated.column(key).cast(target.field(key).type) for key in keys]
-            new = [pa.array([row.get(name) for row in rows], target.field(name).type) for name in names]
-            return pa.RecordBatch.from_arrays(known + new, names=keys + names)
+    def read(origin: pa.RecordBatch) -> list[pa.RecordBatch]:
+        packed, found = [], records(origin.to_pylist()[0])
+        while rows := list(islice(found, BATCH_ROWS)):
+            packed.append(pack(origin, rows))
+        return packed
 
+    def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for place in range(batch.num_rows):
-                origin, rows = batch.slice(place, 1), []
-                for row in records(origin.to_pylist()[0]):
-                    rows.append(row)
-                    if len(rows) == BATCH_ROWS:
+                origin = batch.slice(place, 1)
+                try:
+                    yield from read(origin)
+                except UNREADABLE as error:
+                    if failed is None:
+                        raise
+                    if rows := failed(error):
                         yield pack(origin, rows)
-                        rows = []
-                if rows:
-                    yield pack(origin, rows)
 
     return files.mapInArrow(decode, schema)
 
@@ -206,46 +227,49 @@ def files_in_folder(spark: SparkSession, path: str, glob: str = "*.xlsx") -> Dat
 
 def list_sheets(files: DataFrame, keys: list[str]) -> DataFrame:
     """``keys``, ``sheet`` and ``error``: a row per sheet, or one with the error of an unreadable file."""
-
-    def records(row: dict) -> Iterator[dict]:
-        try:
-            book = Workbook(row["content"])
-            book.check()
-        except UNREADABLE as error:
-            return iter([{"error": f"{type(error).__name__}: {error}"}])
-        return iter([{"sheet": name} for name in book.parts])
-
-    return _decode(files.select(*keys, "content"), keys, "sheet string, error string", records)
+    return scan_sheets(files, {}, keys, sheets=[], with_files=True).select(*keys, "sheet", "error")
 
 
 def scan_sheets(
     files: DataFrame,
-    columns: dict[str, str],
+    columns: dict[str, str] | dict[str, dict[int, str]],
     keys: list[str],
-    wanted: str | None = None,
+    sheets: list[str] | None = None,
     header_row: int = 1,
     last_row: int | None = None,
+    with_files: bool = False,
 ) -> DataFrame:
     """Sheet rows of workbook files: ``keys``, sheet, seq, date_num, date_text, is_date and the metrics.
 
     ``columns`` maps header texts to output names, so neither the order of
-    columns nor further ones matter; column A holds the date.  ``wanted`` names
-    a column of ``files`` with the sheets to read (all by default).  Unreadable
-    files give no rows; :func:`list_sheets` reports them.
+    columns nor further ones matter.  Where headers can't be trusted, it maps
+    each sheet to its column numbers and their names instead.  Column A holds
+    the date.  ``sheets`` names those to read, all by default.
+
+    Every file is decoded once, and unreadable ones give no rows.  ``with_files``
+    adds a row without ``seq`` for each sheet, read or not, and one with the
+    ``error`` of each unreadable file.
     """
+    by_place = any(isinstance(names, dict) for names in columns.values())
+    names = [name for part in columns.values() for name in part.values()] if by_place else columns.values()
 
     def records(row: dict) -> Iterator[dict]:
-        try:
-            book = Workbook(row["content"])
-            book.check()
-        except UNREADABLE:
-            return
-        for sheet in book.parts if wanted is None else [name for name in book.parts if name in row[wanted]]:
-            yield from sheet_records(book, sheet, columns, header_row, last_row)
-
-    metrics = "".join(f", `{name}` double" for name in dict.fromkeys(columns.values()))
+        book = Workbook(row["content"])
+        for sheet in book.parts:
+            if with_files:
+                yield {"sheet": sheet}
+            if sheets is None or sheet in sheets:
+                yield from sheet_records(book, sheet, columns.get(sheet, {}) if by_place else columns, header_row, last_row)
+            else:
+                book.check(sheet)
+
+    def failed(error: Exception) -> list[dict]:
+        return [{"error": f"{type(error).__name__}: {error}"}] if with_files else []
+
+    metrics = "".join(f", `{name}` double" for name in dict.fromkeys(names))
     fields = f"sheet string, seq bigint, date_num double, date_text string, is_date boolean{metrics}"
-    return _decode(files.select(*keys, "content", *([wanted] if wanted else [])), keys, fields, records)
+    fields += ", error string" if with_files else ""
+    return _decode(files.select(*keys, "content"), keys, fields, records, failed)
 
 
 def sheet_time() -> Column:

@@ -4,8 +4,8 @@ import pytest
 
 from helpers import tables
 from progress_analytics.operators import logs, periods
-from progress_analytics.plans.checkpoints import new_table_path
-from progress_analytics.plans.incremental import LogStore, _read_or_empty, upsert_new_uploads
+from progress_analytics.plans.checkpoints import new_table_path, read_or_empty
+from progress_analytics.plans.incremental import LogStore, upsert_new_uploads
 
 FIRST = [(1, "1/study_hours", 2, 45000.0, None, 1.0), (1, "1/study_hours", 3, 45001.0, None, None),
          (1, "2/study_hours", 2, 45000.0, None, 5.0)]
@@ -53,7 +53,7 @@ def test_a_stopped_run_changes_nothing_and_can_be_repeated(spark, store, monkeyp
 
 def test_only_a_missing_folder_counts_as_empty(spark):
     path = new_table_path(spark)
-    assert _read_or_empty(spark, path, "a long").count() == 0
+    assert read_or_empty(spark, path, "a long").count() == 0
     spark.createDataFrame([("not a Parquet file",)], "text string").write.text(path)
     with pytest.raises(Exception):
-        _read_or_empty(spark, path, "a long").count()
+        read_or_empty(spark, path, "a long").count()

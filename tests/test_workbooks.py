@@ -7,7 +7,7 @@ from datetime import datetime
 from helpers import COURSES
 from progress_analytics.operators.workbook_logs import LogFormat, own_format_log
 from progress_analytics.plans.checkpoints import new_table_path
-from progress_analytics.plans.workbook_jobs import ingest_workbook_files, workbook_report_job
+from progress_analytics.plans.workbook_jobs import ingest_archive_files, ingest_workbook_files, workbook_report_job
 from progress_analytics.sources.tables import RAW_SCHEMAS
 from progress_analytics.sources.workbooks import MAIN, list_sheets, read_cells, scan_sheets, sheet_time, workbook_bytes
 
@@ -35,6 +35,15 @@ def dated_workbook() -> bytes:
     return target.getvalue()
 
 
+def since_1904(content: bytes) -> bytes:
+    """The same file with the setting that counts its dates from 1904."""
+    target = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(content)) as source, zipfile.ZipFile(target, "w") as made:
+        for name in source.namelist():
+            made.writestr(name, source.read(name).replace(b"<sheets>", b'<workbookPr date1904="1"/><sheets>'))
+    return target.getvalue()
+
+
 def uploads(spark, *files):
     """Files of (learner, day of upload, content), numbered in the order given."""
     rows = [(i, learner, "log.xlsx", datetime(2026, 1, day), content) for i, (learner, day, content) in enumerate(files)]
@@ -120,3 +129,31 @@ def test_reports_hold_the_summary_of_each_log(spark):
     assert found["short_drillの表", 17, 2] == "1 位 / 2 位" and found["short_drillの表", 16, 2] == "2 位 / 2 位"
     assert found["study_hoursの表", 1, 2] == "値" and found["study_hoursの表", 4, 2] == "1 位 / 1 位"
     assert found["study_hoursの表", 8, 1] == "直近30日間の平均" and found["study_hoursの表", 8, 2] == 2.0
+
+
+def test_dates_follow_the_date_system_of_their_file(spark):
+    files = uploads(spark, (1, 1, since_1904(dated_workbook())))
+    rows = scan_sheets(files, {"勉強時間": "duration"}, ["file_id"]).withColumn("ts", sheet_time())
+    found = {r.seq: r.ts for r in rows.collect()}
+    assert found[2] == datetime(2027, 3, 16) and found[3] == datetime(2023, 3, 13)
+
+
+def test_archives_are_read_by_position(spark):
+    """Headers mislead, and numbers to the right of the log don't belong to it."""
+    cells = {(1, 1): "ミス", (1, 3): "正しく打ったキー", (2, 1): "2024-01-01", (2, 2): 90, (2, 3): 10, (2, 5): 1, (3, 5): 7}
+    old = workbook_bytes({"short_drill": cells, "study_hours": {(2, 2): 1.5}, "Sheet1": {(2, 2): 3}})
+    files = uploads(spark, (7, 1, old), (7, 2, old[:90])).drop("file_name")
+    log = ingest_archive_files(files, catalog(spark), new_table_path(spark)).orderBy("series", "seq").collect()
+    assert [(r.series, r.seq, r.volume, r.score, r.duration) for r in log] == [
+        ("7/short_drill", 2, 90, 889.0, None), ("7/study_hours", 2, None, None, 1.5),
+    ]
+
+
+def test_a_damaged_file_gives_no_rows_at_all(spark):
+    whole = workbook_bytes({"study_hours": {(1, 2): "勉強時間", (2, 2): 1.0}, "later": {(2, 2): 1.0}})
+    target = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(whole)) as source, zipfile.ZipFile(target, "w") as made:
+        for name in source.namelist():
+            made.writestr(name, source.read(name)[:-20] if name.endswith("sheet2.xml") else source.read(name))
+    files = uploads(spark, (1, 1, target.getvalue()), (2, 1, whole))
+    assert [r.file_id for r in scan_sheets(files, {"勉強時間": "duration"}, ["file_id"], ["study_hours"]).collect()] == [1]
