@@ -15,6 +15,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 SLICE_ROWS = 512
 
 
+def free_name(name: str, columns: list[str]) -> str:
+    """``name``, lengthened until no column is called so."""
+    taken = {c.lower() for c in columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def _sliced(batch: pa.RecordBatch, text: str, max_bytes: int | None) -> Iterator[pa.RecordBatch]:
     """Slices of ``SLICE_ROWS`` rows, or those whose texts have ``max_bytes`` or little more."""
     if max_bytes is None:

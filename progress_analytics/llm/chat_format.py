@@ -59,10 +59,28 @@ def _segment(text: Column, loss: Column) -> Column:
     return F.struct(text.alias("text"), loss.alias("loss"))
 
 
+def _join_texts(content: Column) -> Column:
+    """Neighbouring text parts as one, so that no control string can hide in two of them."""
+
+    def add(parts: Column, part: Column) -> Column:
+        last = F.get(parts, F.size(parts) - 1)
+        text = F.concat(F.coalesce(last["text"], F.lit("")), F.coalesce(part["text"], F.lit("")))
+        joined = F.struct(part["type"].alias("type"), text.alias("text"), part["ref"].alias("ref"), part["units"].alias("units"))
+        both = last["type"].eqNullSafe("text") & part["type"].eqNullSafe("text")
+        before = F.slice(parts, 1, F.greatest(F.size(parts) - 1, F.lit(0)))
+        return F.when(both, F.concat(before, F.array(joined))).otherwise(F.concat(parts, F.array(part)))
+
+    return F.when(F.size(content) < 2, content).otherwise(F.aggregate(content, F.slice(content, 1, 0), add))
+
+
 def _visit(part: Column, learned: Column) -> Column:
-    """A part as a segment: escaped text, or a placeholder that is never learned."""
+    """A part as a segment: escaped text, or a placeholder that is never learned.
+
+    Only known types name their placeholder; another one could forge a mark.
+    """
     is_text = part["type"].eqNullSafe("text")
-    placeholder = F.concat(F.lit("<|"), F.coalesce(_role_text(part["type"]), F.lit("")), F.lit("|>"))
+    name = F.when(part["type"].isin(*TOKENS_PER_UNIT), part["type"]).when(part["type"].isNull(), "").otherwise("other")
+    placeholder = F.concat(F.lit("<|"), name, F.lit("|>"))
     return _segment(
         F.when(is_text, escape(F.coalesce(part["text"], F.lit("")))).otherwise(placeholder), learned & is_text
     )
@@ -101,7 +119,7 @@ def format_conversations(
     parts = F.coalesce(F.col(content), F.expr(f"slice(`{content}`, 1, 0)"), F.array())
     head = _segment(F.concat(F.lit(TURN), _role_text(F.col(role)), F.lit("\n")), F.lit(False))
     tail = _segment(F.lit(END), F.lit(False))
-    rows = messages.withColumn(content, parts).select(
+    rows = messages.withColumn(content, _join_texts(parts)).select(
         F.col(conversation).alias("conversation"),
         F.struct(
             F.col(turn).alias("turn"),

@@ -163,7 +163,7 @@ def find_items(
             best = max(best, (score, a + first, a + last), key=lambda x: x[0])
         if best[0] >= least * len(item.words):
             found.append((item.item_id, best[0] / len(item.words), best[1], best[2]))
-    return sorted(found)
+    return sorted(found, key=lambda match: (match[0] is not None, match))
 
 
 def with_matches(

@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from progress_analytics.llm.batches import free_name
 from progress_analytics.llm.components import connected_components
 from progress_analytics.plans.checkpoints import write_through
 
@@ -235,18 +236,17 @@ def without_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str =
     Short lines without a letter or digit stay.  Rows with equal id and text
     count as one document and are treated alike.
     """
-    removed = repeated_lines(docs, doc_id, text).select(
-        F.col("doc_id").alias("removed_id"), F.col("text_hash").alias("removed_hash"), "removed"
-    )
-    marked = docs.drop("n_removed_lines").join(
-        removed,
-        F.col(doc_id).eqNullSafe(F.col("removed_id")) & (F.xxhash64(F.col(text)) == F.col("removed_hash")),
+    docs = docs.drop("n_removed_lines")
+    of_id, of_text, places = (free_name(name, docs.columns) for name in ("removed_id", "removed_hash", "removed"))
+    marked = docs.join(
+        repeated_lines(docs, doc_id, text).toDF(of_id, of_text, places),
+        F.col(doc_id).eqNullSafe(F.col(of_id)) & (F.xxhash64(F.col(text)) == F.col(of_text)),
         "left",
     )
-    rest = F.filter(F.split(text, "\n"), lambda line, place: ~F.array_contains("removed", place))
+    rest = F.filter(F.split(text, "\n"), lambda line, place: ~F.array_contains(places, place))
     return marked.withColumns(
         {
-            text: F.when(F.col("removed").isNull(), F.col(text)).otherwise(F.array_join(rest, "\n")),
-            "n_removed_lines": F.when(F.col("removed").isNull(), 0).otherwise(F.size("removed")),
+            text: F.when(F.col(places).isNull(), F.col(text)).otherwise(F.array_join(rest, "\n")),
+            "n_removed_lines": F.when(F.col(places).isNull(), 0).otherwise(F.size(places)),
         }
-    ).drop("removed_id", "removed_hash", "removed")
+    ).drop(of_id, of_text, places)

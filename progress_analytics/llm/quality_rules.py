@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from progress_analytics.llm.batches import with_computed
+from progress_analytics.llm.batches import free_name, with_computed
 from progress_analytics.plans.checkpoints import write_through
 
 SPACES = " \t\n\r\x0b\x0c"
@@ -142,11 +142,11 @@ def assess(
     verdicts = host_verdicts(judged, host, rules)
     wanted = docs.columns if keep is None else keep
     made = {*MEASURES.names, "base_failed", "rule_failed", "host_key", "host_docs", "host_rate", "host_failed", "kept"}
-    plain = docs.withColumn("host_of_row", F.col(host))
-    measured = with_measures(plain, text, [*(c for c in wanted if c not in made), "host_of_row"])
+    own_host = free_name("host_of_row", docs.columns)
+    measured = with_measures(docs.withColumn(own_host, F.col(host)), text, [*(c for c in wanted if c not in made), own_host])
     rows = with_rule_verdicts(measured, rules)
     return (
-        rows.join(verdicts, rows["host_of_row"].eqNullSafe(verdicts["host_key"]), "left")
+        rows.join(verdicts, rows[own_host].eqNullSafe(verdicts["host_key"]), "left")
         .withColumn("kept", ~F.col("base_failed") & ~F.col("host_failed"))
-        .drop("host_key", "host_of_row")
+        .drop("host_key", own_host)
     )

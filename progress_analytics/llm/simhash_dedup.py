@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from progress_analytics.llm.batches import with_computed
+from progress_analytics.llm.batches import free_name, with_computed
 from progress_analytics.llm.components import connected_components
 from progress_analytics.plans.checkpoints import write_through
 
@@ -162,15 +162,20 @@ def similar_fingerprints(prints: DataFrame, max_bits: int = 3) -> DataFrame:
 def near_duplicates(
     docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = 3, max_bits: int = 3
 ) -> DataFrame:
-    """(doc_id, simhash, component_id) for every document, one row per input row.
+    """(doc_id, text_hash, simhash, component, component_id) for every document, one row per input row.
 
     ``component_id`` is the smallest document id reachable over links of at
-    most ``max_bits`` differing bits, the document itself included.  Equal texts
+    most ``max_bits`` differing bits, the document itself included; ``component``
+    names the group, also where two groups hold the same id.  Equal texts
     share a fingerprint and are compared once.  Texts without words, null ones
     included, have fingerprint 0 and are linked like any other.
     """
     prints = write_through(
-        with_fingerprints(docs, text, width, [doc_id]).select(F.col(doc_id).alias("doc_id"), "simhash")
+        with_fingerprints(
+            docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text")),
+            width=width,
+            keep=["doc_id", "text_hash"],
+        )
     )
     parts = connected_components(similar_fingerprints(prints, max_bits))
     firsts = prints.groupBy("simhash").agg(F.min("doc_id").alias("first_id"))
@@ -178,15 +183,28 @@ def near_duplicates(
         "simhash", "first_id", F.coalesce("component", "simhash").alias("component")
     )
     smallest = placed.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    lookup = placed.join(smallest, "component").select("simhash", "component_id")
-    return prints.join(lookup, "simhash").select("doc_id", "simhash", "component_id")
+    lookup = placed.join(smallest, "component").select("simhash", "component", "component_id")
+    return prints.join(lookup, "simhash").select("doc_id", "text_hash", "simhash", "component", "component_id")
 
 
 def keep_first_of_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` less the near-duplicates of a document with a smaller id.
+    """``docs`` with one row of each group of near-duplicates, the one with the smallest id.
 
-    Rows with a null id are kept; rows that repeat a kept id all stay.
+    Rows with a null id are kept.  Rows that share an id but not a text are
+    documents of their own; of rows equal in both one stays.
     """
-    groups = near_duplicates(docs, doc_id, text)
-    extra = groups.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias(doc_id)).distinct()
-    return docs.join(extra, doc_id, "left_anti")
+    key = ["doc_id", "text_hash"]
+    groups = write_through(near_duplicates(docs, doc_id, text).where("doc_id is not null"))
+    first = groups.groupBy("component").agg(F.min(F.struct(*key)).alias("first")).select("first.*")
+    extra = groups.select(*key).distinct().join(first, key, "left_anti")
+
+    def named(rows: DataFrame) -> tuple[DataFrame, F.Column]:
+        names = [free_name(name, docs.columns) for name in key]
+        return rows.toDF(*names), (F.col(doc_id) == F.col(names[0])) & (F.xxhash64(text) == F.col(names[1]))
+
+    kept = docs.join(*named(extra), "left_anti")
+    repeated = write_through(groups.groupBy(*key).count().where("count > 1").select(*key).join(first, key, "left_semi"))
+    if repeated.isEmpty():
+        return kept
+    once = kept.join(*named(repeated), "left_semi").dropDuplicates([doc_id, text])
+    return kept.join(*named(repeated), "left_anti").unionByName(once)
