@@ -7,6 +7,9 @@ read again, so a stage can be repeated alone.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,22 +18,42 @@ from progress_analytics.llm.tokenizing import default_tokenizer
 from progress_analytics.plans.checkpoints import write_through
 
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+DOCUMENT = ("doc_id", "text", "lang", "source", "n_chars")
+
+
+def keeping_columns(stage: Stage) -> Stage:
+    """``stage`` for documents with further columns, whose names may be those of its own."""
+
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+        others = {name: f"other_{i}" for i, name in enumerate(docs.columns) if name not in DOCUMENT}
+        back = {plain: name for name, plain in others.items()}
+        return stage(spark, docs.withColumnsRenamed(others), folder).withColumnsRenamed(back)
+
+    return run_stage
+
+
+@keeping_columns
 def pass_quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the quality rules and come from a host that does."""
     return quality_rules.assess(docs).where("kept").select(docs.columns)
 
 
+@keeping_columns
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, without lines that repeat an earlier line of the corpus."""
     cleaned = line_dedup.without_repeated_lines(docs)
     return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
+@keeping_columns
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near-duplicates, the one with the smallest id."""
     return simhash_dedup.keep_first_of_group(docs).select(docs.columns)
 
 
+@keeping_columns
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no passage of a test item."""
     items = spark.read.parquet(f"{folder}/benchmark.parquet")
