@@ -377,11 +377,38 @@ SELECT series, 'month', CAST(period_end AS TIMESTAMP), NULL, metric, s.stat,
 FROM ({MONTHLY_STATS_SQL}), (VALUES ('median'), ('mean'), ('max'), ('min')) s(stat)"""
 
 #: Query name -> statement of what it returns.
+_MEDIANS = f"SELECT series, metric, median(value) AS median, avg(value) AS mean_all FROM ({_LONG}) GROUP BY series, metric"
+
+SUSPECT_ENTRIES_SQL = f"""
+WITH away AS (SELECT l.series, l.seq, l.metric, l.value, m.median, m.mean_all, abs(l.value - m.median) AS away
+              FROM ({_LONG}) l JOIN ({_MEDIANS}) m USING (series, metric) WHERE l.value IS NOT NULL),
+     judged AS (SELECT a.*, s.spread, s.spread >= 0.000001 AND a.away - 10 * s.spread > 0.000001 AS suspect
+                FROM away a JOIN (SELECT series, metric, median(away) AS spread FROM away GROUP BY ALL) s
+                USING (series, metric)),
+     rest AS (SELECT series, metric, avg(value) FILTER (NOT suspect) AS mean_rest FROM judged GROUP BY ALL)
+SELECT series, seq, metric, value, median, spread, mean_all, mean_rest
+FROM judged JOIN rest USING (series, metric) WHERE suspect"""
+
+CROSS_GAME_STANDING_SQL = f"""
+WITH logs AS (SELECT CAST(split_part(series, '/', 1) AS BIGINT) AS learner_id, split_part(series, '/', 2) AS course,
+                     metric, round(median, 6) AS median
+              FROM ({_MEDIANS}) WHERE metric IN ('score', 'accuracy') AND median IS NOT NULL),
+     placed AS (SELECT a.learner_id, a.course, a.metric,
+                       100.0 * (count(*) FILTER (b.median < a.median) + count(*) FILTER (b.median = a.median) / 2.0)
+                       / count(*) AS standing
+                FROM logs a JOIN logs b USING (course, metric) GROUP BY a.learner_id, a.course, a.metric, a.median),
+     best AS (SELECT *, max(standing) OVER (PARTITION BY learner_id, metric) AS top FROM placed)
+SELECT learner_id, metric, count(*) AS courses, avg(standing) AS standing,
+       min(course) FILTER (standing >= top - 0.000001) AS best_course, max(top) AS best_standing
+FROM best GROUP BY learner_id, metric"""
+
 STATEMENTS = {
     "latest_keystroke_rows": LATEST_KEYSTROKE_ROWS_SQL,
     "parse_sheet_dates": PARSE_SHEET_DATES_SQL,
     "serial_to_timestamp": SERIAL_TO_TIMESTAMP_SQL,
     "trim_trailing_blanks": TRIM_TRAILING_BLANKS_SQL,
+    "suspect_entries": SUSPECT_ENTRIES_SQL,
+    "cross_game_standing": CROSS_GAME_STANDING_SQL,
     "keystroke_log": KEYSTROKE_LOG_SQL,
     "speed_log": SPEED_LOG_SQL,
     "study_log": STUDY_LOG_SQL,
