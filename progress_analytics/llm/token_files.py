@@ -80,6 +80,15 @@ class EliasFano:
         return ((places - np.arange(self.n)) << self.low_bits) | (lows << np.arange(self.low_bits)).sum(axis=1)
 
 
+def _in_id_ranges(docs: DataFrame, partitions: int) -> DataFrame:
+    """``docs`` dealt out by ranges of ``doc_id``, whose bounds come from a scan of the ids alone."""
+    shares = [i / partitions for i in range(1, partitions)]
+    found = docs.agg(F.percentile_approx("doc_id", shares, 100 * partitions)).first()[0] if shares else None
+    bounds = F.array(*map(F.lit, found or [])).cast("array<long>")
+    place = F.size(F.filter(bounds, lambda bound: bound < F.col("doc_id")))
+    return docs.repartitionById(partitions, F.when(F.col("doc_id").isNull(), 0).otherwise(place))
+
+
 def write_token_files(
     docs: DataFrame,
     path: str,
@@ -128,8 +137,7 @@ def write_token_files(
             yield shard(part, number, names, parts, width)
 
     chosen = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    ranged = chosen.repartitionByRange(*([partitions] if partitions else []), "doc_id")
-    ranged.sortWithinPartitions("doc_id", "text").mapInArrow(encode, SHARD_SCHEMA).write.parquet(path)
+    _in_id_ranges(chosen, partitions or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))).sortWithinPartitions("doc_id", "text").mapInArrow(encode, SHARD_SCHEMA).write.parquet(path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
