@@ -12,7 +12,10 @@ shorter one is changed, added or missing.  Both searches find every close pair:
   order, the first few of each line, one more than its edits can break, have one in
   common.  Long grams come first in that order, as they are rare.
 
-Lines that meet are checked by a banded edit distance.  Everything runs on built-in functions.
+Of the lines that meet, pairs whose words alone differ too much are left out
+first: an edit changes how often a few words occur, and so only as many of the
+marks that tell odd counts from even ones.  The rest is checked by a banded edit
+distance.  Everything runs on built-in functions.
 """
 
 from __future__ import annotations
@@ -88,23 +91,38 @@ def _word_edits(line: Column, words: Column) -> Column:
     return F.when(F.length(line) >= LONG_CHARS, F.floor(F.size(words) / WORDS_PER_EDIT)).otherwise(0).cast("int")
 
 
-def _gram_keys(words: Column, word_edits: Column) -> Column:
-    """The first word grams of a line, longest first, one more than its edits can break."""
+def _word_numbers(words: Column) -> Column:
+    """A hash of each word with the word's length in front; a few of them can be added up."""
+
+    def number(word: Column) -> Column:
+        size = F.least(F.octet_length(word), F.lit(63)).cast("long")
+        return F.shiftleft(size, 55).bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 11))
 
-    def key(word: Column, i: Column) -> Column:
-        gram = [word, *(F.get(words, i + k) for k in range(1, GRAM))]
-        size = F.least(sum((F.octet_length(w) for w in gram[1:]), F.octet_length(word)), F.lit(255))
-        return F.shiftleft((255 - size).cast("long"), 55).bitwiseOR(F.shiftrightunsigned(F.xxhash64(*gram), 9))
+    return F.transform(words, number)
 
-    grams = F.slice(F.transform(words, key), 1, F.greatest(F.size(words) - (GRAM - 1), F.lit(0)))
-    first = F.slice(F.sort_array(F.array_distinct(grams)), 1, word_edits * GRAM + 1)
+
+def _gram_keys(numbers: str, word_edits: Column) -> Column:
+    """The first word grams of a line, longest first, one more than its edits can break."""
+    firsts = F.slice(numbers, 1, F.greatest(F.size(numbers) - (GRAM - 1), F.lit(0)))
+    grams = F.transform(firsts, lambda n, i: sum((F.get(numbers, i + k) for k in range(1, GRAM)), n))
+    first = F.slice(F.sort_array(F.array_distinct(grams), asc=False), 1, word_edits * GRAM + 1)
     return F.when(word_edits > 0, first).otherwise(F.array().cast("array<bigint>"))
 
 
+def _odd_words(numbers: str, half: int) -> Column:
+    """64 marks, each telling whether an odd number of the line's words falls on it; there are two halves."""
+
+    def turn(marks: Column, number: Column) -> Column:
+        mark = F.call_function("shiftleft", F.lit(1).cast("long"), number.bitwiseAND(63).cast("int"))
+        return F.when(number.bitwiseAND(64) == 64 * half, marks.bitwiseXOR(mark)).otherwise(marks)
+
+    return F.aggregate(numbers, F.lit(0).cast("long"), turn)
+
+
 def _word_signs(words: Column) -> Column:
     """A text with one character for each word, so that its edits are those of the words."""
-    sign = F.transform(words, lambda w: F.lpad(F.hex(F.pmod(F.xxhash64(w), F.lit(1 << 20)) + (1 << 16)), 8, "0"))
-    return F.decode(F.unhex(F.array_join(sign, "")), "UTF-32")
+    sign = F.transform(words, lambda w: F.hex(F.pmod(F.xxhash64(w), F.lit(0xF0000)) + 0x10000))
+    return F.decode(F.unhex(F.concat(F.lit("000"), F.array_join(sign, "000"))), "UTF-32")
 
 
 def _candidates(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -113,14 +131,15 @@ def _candidates(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     ``low`` is the smallest id that has the key.
     """
     split = lines.select("line_id", "line", _words(F.col("line")).alias("words"))
-    split = split.withColumn("word_edits", _word_edits(F.col("line"), F.col("words")))
-    signs = F.when(F.col("word_edits") > 0, _word_signs(F.col("words")))
+    split = split.withColumns(
+        {"word_edits": _word_edits(F.col("line"), F.col("words")), "numbers": _word_numbers(F.col("words"))}
+    )
     # Lines EDITS characters apart are at most 2 * EDITS words apart, which the grams of longer lines cover.
     covered = (F.size("words") >= 2 * EDITS * WORDS_PER_EDIT + EDITS) & (F.length("line") >= LONG_CHARS + EDITS)
     nothing = F.array().cast("array<bigint>")
     keyed = split.select(
         "line_id",
-        _gram_keys(F.col("words"), F.col("word_edits")).alias("grams"),
+        _gram_keys("numbers", F.col("word_edits")).alias("grams"),
         F.when(covered, nothing).otherwise(_segment_keys(F.col("line"))).alias("segments"),
     ).distinct()
     keys = keyed.select(
@@ -134,40 +153,63 @@ def _candidates(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     # Few keys have two lines and one of them in the index.
     met = write_through(keys.where((F.col("low") != F.col("high")) & F.col("found")).drop("high", "found"))
-    wanted = met.select("line_id").distinct()
-    if met.count() <= BROADCAST_ROWS:
+    wanted = write_through(met.select("line_id").distinct())
+    if wanted.count() <= BROADCAST_ROWS:
         wanted = F.broadcast(wanted)
-    texts = split.join(wanted, "line_id").select(
-        "line_id", F.size("words").alias("n_words"), "word_edits", F.when(~covered, F.col("line")).alias("line"), signs.alias("signs")
+    # Words are only split for lines that are wanted, and once for each.
+    texts = lines.select("line_id", "line").join(wanted, "line_id").distinct()
+    texts = texts.withColumn("words", _words(F.col("line")))
+    texts = texts.withColumns(
+        {"word_edits": _word_edits(F.col("line"), F.col("words")), "numbers": _word_numbers(F.col("words"))}
+    )
+    return met, write_through(
+        texts.select(
+            "line_id",
+            F.size("words").alias("n_words"),
+            "word_edits",
+            *(_odd_words("numbers", half).alias(f"odd_{half}") for half in (0, 1)),
+            F.when(~covered, F.col("line")).alias("line"),
+            F.when(F.col("word_edits") > 0, _word_signs(F.col("words"))).alias("signs"),
+        )
     )
-    return met, write_through(texts.dropDuplicates(["line_id"]))
 
 
 def _renamed(frame: DataFrame) -> DataFrame:
     return frame.select(*(F.col(c).alias(c if c == "key" else f"a_{c}") for c in frame.columns))
 
 
-def _like_sized() -> Column:
-    """False for lines whose numbers of words alone are too far apart."""
-    return F.abs(F.col("a_n_words") - F.col("n_words")) <= F.greatest(F.lit(EDITS), F.least("a_word_edits", "word_edits"))
+def _like_worded() -> Column:
+    """False for lines whose numbers of words, or marks of odd words, are too far apart."""
+    allowed = F.least("a_word_edits", "word_edits")
+    turned = sum(F.bit_count(F.col(f"a_odd_{half}").bitwiseXOR(F.col(f"odd_{half}"))) for half in (0, 1))
+    # An edit of a character can join two words into one or part them, which changes three words.
+    marks = F.greatest(F.lit(3 * EDITS), 2 * allowed)
+    return (F.abs(F.col("a_n_words") - F.col("n_words")) <= F.greatest(F.lit(EDITS), allowed)) & (turned <= marks)
 
 
 def _near() -> Column:
     allowed = F.least("a_word_edits", "word_edits")
     by_words = F.call_function("levenshtein", F.col("a_signs"), F.col("signs"), allowed) >= 0
-    return _like_sized() & ((F.levenshtein("a_line", "line", EDITS) >= 0) | ((allowed > 0) & by_words))
+    return (F.levenshtein("a_line", "line", EDITS) >= 0) | ((allowed > 0) & by_words)
+
+
+def _marks(texts: DataFrame) -> DataFrame:
+    return texts.drop("line", "signs")
+
+
+def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """(a, b): those of the pairs (a_line_id, line_id) that are close; texts are fetched for them alone."""
+    pairs = write_through(pairs.select("a_line_id", "line_id").distinct())
+    near = pairs.join(texts, "line_id").join(_renamed(texts), "a_line_id").where(_near())
+    return write_through(near.select(F.least("a_line_id", "line_id").alias("a"), F.greatest("a_line_id", "line_id").alias("b")))
 
 
 def _close_pairs(met: DataFrame, texts: DataFrame) -> DataFrame:
     """(a, b): close lines that share a key and are of different ``group``."""
-    probes = met.join(texts, "line_id")
-    return (
-        _renamed(probes.where("indexed"))
-        .join(probes, "key")
-        .where((F.col("a_group") != F.col("group")) & _near())
-        .select(F.least("a_line_id", "line_id").alias("a"), F.greatest("a_line_id", "line_id").alias("b"))
-        .distinct()
-    )
+    probes = met.join(_marks(texts), "line_id")
+    pairs = _renamed(probes.where("indexed")).join(probes, "key").where((F.col("a_group") != F.col("group")) & _like_worded())
+    ordered = pairs.select(F.least("a_line_id", "line_id").alias("a_line_id"), F.greatest("a_line_id", "line_id").alias("line_id"))
+    return _verified(ordered, texts)
 
 
 def similar_lines(lines: DataFrame) -> DataFrame:
@@ -188,11 +230,8 @@ def line_groups(lines: DataFrame) -> DataFrame:
     """
     met, texts = _candidates(lines)
     pairs = met.where("line_id != low").select("line_id", F.col("low").alias("a_line_id")).distinct()
-    sizes = texts.select("line_id", "n_words", "word_edits")
-    pairs = pairs.join(sizes, "line_id").join(_renamed(sizes), "a_line_id").where(_like_sized())
-    pairs = pairs.select("line_id", "a_line_id")
-    stars = pairs.join(texts, "line_id").join(_renamed(texts), "a_line_id").where(_near())
-    stars = write_through(stars.select(F.col("a_line_id").alias("a"), F.col("line_id").alias("b")))
+    marks = _marks(texts)
+    stars = _verified(pairs.join(marks, "line_id").join(_renamed(marks), "a_line_id").where(_like_worded()), texts)
     groups = connected_components(stars)
     bucket = Window.partitionBy("key")
     apart = (
