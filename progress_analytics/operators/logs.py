@@ -77,18 +77,23 @@ def trim_trailing_blanks(rows: DataFrame, metrics: list[str], by: tuple[str, ...
     return filled.unionByName(inner.drop("_last_seq"))
 
 
+def sheet_rows(tables: LogTables, *names: str) -> DataFrame:
+    """All rows of the named row tables with their log ``format``; cells that a format lacks are null."""
+    parts = []
+    for name in names:
+        rows = tables.rows(name).withColumn("format", F.lit(ROW_TABLES[name]))
+        parts.append(rows if "course" in rows.columns else rows.withColumn("course", F.lit(STUDY_COURSE)))
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+
 def current_trimmed(tables: LogTables, *names: str) -> DataFrame:
     """Current version of every sheet row of the named row tables, trimmed per series.
 
     Adds the log ``format``.  All tables go through one shuffle and are stored
     once, in the shared checkpoint folder, so each is scanned once however often
-    the rows are used; cells that a format lacks are null.
+    the rows are used.
     """
-    parts = []
-    for name in names:
-        rows = tables.rows(name).withColumn("format", F.lit(ROW_TABLES[name]))
-        parts.append(rows if "course" in rows.columns else rows.withColumn("course", F.lit(STUDY_COURSE)))
-    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    rows = sheet_rows(tables, *names)
     current = write_through(latest_rows(rows, tables.workbooks, ("format", "series", "seq")))
     metrics = [metric for name in names for metric in ROW_METRICS[name]]
     return trim_trailing_blanks(current, metrics, ("format", "series"))
@@ -117,9 +122,9 @@ def derived_metrics(profile: str) -> dict[str, Column]:
     }
 
 
-def _sheet_log(tables: LogTables, names: tuple[str, ...], day_offset: int, metrics: dict[str, Column]) -> DataFrame:
-    rows = current_trimmed(tables, *names).join(_courses(tables), "course", "left")
-    return rows.select(
+def as_log(rows: DataFrame, tables: LogTables, day_offset: int, metrics: dict[str, Column], *also: str) -> DataFrame:
+    """Sheet rows with dates read and ``metrics`` derived; further columns named in ``also`` stay."""
+    return rows.join(_courses(tables), "course", "left").select(
         "series",
         learner_of("series").alias("learner_id"),
         "course",
@@ -127,9 +132,14 @@ def _sheet_log(tables: LogTables, names: tuple[str, ...], day_offset: int, metri
         "seq",
         parse_sheet_date("date_num", "date_text", day_offset).alias("ts"),
         *[value.alias(name) for name, value in metrics.items()],
+        *also,
     )
 
 
+def _sheet_log(tables: LogTables, names: tuple[str, ...], day_offset: int, metrics: dict[str, Column]) -> DataFrame:
+    return as_log(current_trimmed(tables, *names), tables, day_offset, metrics)
+
+
 def keystroke_log(tables: LogTables, day_offset: int = SHEET_DAY_OFFSET) -> DataFrame:
     """Keystroke logs: volume = correct keys, accuracy and net-rate score derived."""
     return _sheet_log(tables, ("keystroke_rows",), day_offset, derived_metrics("keystroke"))
@@ -161,15 +171,20 @@ def combine_sources(*logs: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, [to_log_schema(log) for log in logs])
 
 
-def _common_log(tables: LogTables, names: tuple[str, ...], day_offset: int) -> DataFrame:
-    """Logs of several row tables at once, each metric derived as its format asks."""
+def common_metrics(*names: str) -> dict[str, Column]:
+    """Metrics of logs from several row tables, each derived as the row's format asks."""
     derived = {ROW_TABLES[name]: derived_metrics(ROW_TABLES[name]) for name in names}
     kinds = dict(LOG_COLUMNS)
     metrics = {}
     for metric in dict.fromkeys(m for values in derived.values() for m in values):
         cells = [F.when(F.col("format") == f, v[metric].cast(kinds[metric])) for f, v in derived.items() if metric in v]
         metrics[metric] = F.coalesce(*cells)
-    return to_log_schema(_sheet_log(tables, names, day_offset, metrics))
+    return metrics
+
+
+def _common_log(tables: LogTables, names: tuple[str, ...], day_offset: int) -> DataFrame:
+    """Logs of several row tables at once."""
+    return to_log_schema(_sheet_log(tables, names, day_offset, common_metrics(*names)))
 
 
 def typing_log(tables: LogTables, day_offset: int = SHEET_DAY_OFFSET) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from progress_analytics.functions.dates import SHEET_DAY_OFFSET, parse_sheet_date, serial_to_timestamp
-from progress_analytics.operators import insights, logs, periods, recency, relations, reports, trends
+from progress_analytics.operators import history, insights, logs, periods, recency, relations, reports, trends
 from progress_analytics.operators.workbook_logs import BUILT_IN_HEADERS, LogFormat, own_format_log
 from progress_analytics.plans import jobs, workbook_jobs
 from progress_analytics.plans.checkpoints import ensure_checkpoint_dir, write_through
@@ -92,6 +92,11 @@ def combine_sources(spark: SparkSession, root: str) -> DataFrame:
     return logs.combine_sources(logs.keystroke_log(t), logs.speed_log(t)).drop("duration")
 
 
+def log_history(spark: SparkSession, root: str) -> DataFrame:
+    """Writes every past state of the canonical log as a table and reads it back."""
+    return write_through(history.log_history(load_tables(spark, root)))
+
+
 def canonical_log(spark: SparkSession, root: str) -> DataFrame:
     return logs.canonical_log(load_tables(spark, root))
 
