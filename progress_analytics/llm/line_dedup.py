@@ -34,6 +34,8 @@ WORDS_PER_EDIT = 10
 GRAM = 3
 #: Words end at a space; in scripts without spaces each character is a word.
 WORD_BREAK = r" |(?<=[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])(?!\z)"
+#: All of these scripts lie in these ranges, which are quicker to test for.
+MAYBE_UNSPACED = r"[\u0E00-\u1FFF\u2E80-\x{10FFFF}]"
 #: Shorter lines are compared for equality only.
 MIN_CHARS = 16
 #: Headings and short sentences repeat by chance, so a short line counts as repeated from so many documents on.
@@ -83,7 +85,7 @@ def _lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
 
 
 def _words(line: Column) -> Column:
-    return F.when(F.octet_length(line) == F.length(line), F.split(line, " ")).otherwise(F.split(line, WORD_BREAK))
+    return F.when(line.rlike(MAYBE_UNSPACED), F.split(line, WORD_BREAK)).otherwise(F.split(line, " "))
 
 
 def _word_edits(line: Column, words: Column) -> Column:
