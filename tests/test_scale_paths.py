@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from oracle_compare import data_dir
 from progress_analytics.operators import logs, recency
 from progress_analytics.sources import load_tables
+from progress_analytics.sources.current import latest_rows
 
 
 @pytest.fixture(scope="module")
@@ -56,3 +57,10 @@ def test_log_reads_each_uploaded_table_once(spark):
     log = logs.canonical_log(load_tables(spark, root))
     tables = {path.rsplit("/", 1)[-1] for path in log.inputFiles() if root in path}
     assert tables <= {"practice_courses.parquet"}
+
+
+def test_current_rows_are_dealt_out_once(spark):
+    """Only rows with several versions are matched with upload times, and the result is a stored table."""
+    root = data_dir("sf0.001")
+    tables = load_tables(spark, root)
+    assert not [path for path in latest_rows(tables.speed_rows, tables.workbooks).inputFiles() if root in path]
