@@ -6,7 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from oracle_compare import data_dir
-from progress_analytics.operators import logs, recency
+from progress_analytics.operators import logs, periods, recency
 from progress_analytics.sources import load_tables
 from progress_analytics.sources.current import latest_rows
 
@@ -64,3 +64,10 @@ def test_current_rows_are_dealt_out_once(spark):
     root = data_dir("sf0.001")
     tables = load_tables(spark, root)
     assert not [path for path in latest_rows(tables.speed_rows, tables.workbooks).inputFiles() if root in path]
+
+
+def test_period_statistics_send_each_log_row_once(log, capsys):
+    """Metrics become rows of their own after they are summarised, not before the shuffle."""
+    periods.weekly_stats(log, fill=False).explain(True)
+    plan = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    assert "metric" not in plan.split("RepartitionByExpression")[1]
