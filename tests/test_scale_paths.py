@@ -6,7 +6,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from oracle_compare import data_dir
+from progress_analytics.functions.dates import parse_text_date
 from progress_analytics.operators import logs, periods, recency
+from progress_analytics.plans.checkpoints import write_through
 from progress_analytics.sources import load_tables
 from progress_analytics.sources.current import latest_rows
 
@@ -71,3 +73,15 @@ def test_period_statistics_send_each_log_row_once(log, capsys):
     periods.weekly_stats(log, fill=False).explain(True)
     plan = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
     assert "metric" not in plan.split("RepartitionByExpression")[1]
+
+
+def test_text_dates_are_read_by_one_pattern(spark):
+    texts = ["2024-01-05", " 2024/1/5\u3000", "2024-1/5", "2024-02-30", "5/1/2024", "", None]
+    date = parse_text_date("text").cast("string")
+    found = [row[0] for row in spark.createDataFrame([(t,) for t in texts], "text string").select(date).collect()]
+    assert found == ["2024-01-05 00:00:00"] * 2 + [None] * 5
+    assert str(date).count("regexp") == 1
+
+
+def test_stored_tables_are_small(spark):
+    assert all(path.endswith(".zstd.parquet") for path in write_through(spark.range(9)).inputFiles())
