@@ -53,6 +53,11 @@ def test_results_ignore_input_partitioning(spark, log):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
+def test_ranks_ignore_chunking(log):
+    a, b = recency.latest_rank(log, chunk_rows=3), recency.latest_rank(log)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
 def test_log_reads_each_uploaded_table_once(spark):
     """Sheet rows are stored once; what follows reads only the stored ones."""
     root = data_dir("sf0.001")
