@@ -58,6 +58,38 @@ def test_ranks_ignore_chunking(log):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
+@pytest.fixture(scope="module")
+def uneven_log(spark):
+    """Ten logs of 1 to 91 rows, some values missing."""
+    rows = spark.range(1000).select(
+        F.concat(F.col("id") % 10, F.lit("/drill")).alias("series"),
+        F.when(F.col("id") % 10 < 5, "keystroke").otherwise("speed").alias("profile"),
+        F.floor(F.col("id") / 10).alias("seq"),
+        F.lit(None).cast("timestamp_ntz").alias("ts"),
+        F.lit(None).cast("double").alias("duration"),
+        (F.col("id") * 7 % 31).alias("volume"),
+        (F.col("id") * 5 % 37 / 4).alias("speed"),
+        F.when(F.col("id") % 3 > 0, F.col("id") * 11 % 41 / 2).alias("score"),
+        F.when(F.col("id") % 10 != 7, F.col("id") * 13 % 43 / 8).alias("accuracy"),
+    )
+    return write_through(rows.where(F.col("seq") <= F.split("series", "/")[0].cast("int") * 10))
+
+
+def test_overall_stats_send_each_log_row_once(uneven_log):
+    """A row's metrics become rows of their own only after they are summarised."""
+    plan = recency.overall_stats(uneven_log)._jdf.queryExecution().optimizedPlan().toString()
+    above, below = plan.split("RepartitionByExpression")
+    assert "Generate" in above and "Generate" not in below
+
+
+def test_overall_stats_ignore_the_length_of_logs(uneven_log):
+    def rounded(stats):
+        return {(r.series, r.metric): [v if v is None else round(v, 9) for v in r[2:]] for r in stats.collect()}
+
+    whole = rounded(recency.overall_stats(uneven_log))
+    assert len(whole) == 30 and rounded(recency.overall_stats(uneven_log, long_log=50)) == whole
+
+
 def test_log_reads_each_uploaded_table_once(spark):
     """Sheet rows are stored once; what follows reads only the stored ones."""
     root = data_dir("sf0.001")
