@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import datetime
 import random
+import statistics
 
 import pytest
 
-from progress_analytics.operators import periods
+from progress_analytics.operators import periods, recency
 
 LOG = "series string, profile string, seq bigint, ts timestamp_ntz, duration double, volume bigint, score double, accuracy double, speed double"
 
@@ -34,6 +35,34 @@ def small_batches(spark):
     spark.conf.set(name, before)
 
 
+def scores(log, latest=None):
+    found = {}
+    for row in log.orderBy("series", "seq").collect():
+        found.setdefault(row.series, []).append(row.score)
+    return {series: [s for s in (all_[-latest:] if latest else all_) if s is not None] for series, all_ in found.items()}
+
+
+def expected(values):
+    if not values:
+        return (None, None, None, None, 0)
+    return (statistics.median(values), pytest.approx(statistics.fmean(values)), max(values), min(values), len(values))
+
+
+def test_recent_stats_of_groups_across_batches(log, small_batches):
+    stats = recency.recent_stats(log, (7, 60))
+    assert "ObjectHashAggregate" not in stats._jdf.queryExecution().executedPlan().toString()
+    for size in (7, 60):
+        rows = stats.where(f"metric = 'score' and rows_back = {size}").collect()
+        assert {r.series: tuple(r)[3:] for r in rows} == {s: expected(v) for s, v in scores(log, size).items()}
+
+
+def test_overall_stats_of_groups_across_batches(log, small_batches):
+    stats = recency.overall_stats(log)
+    assert "ObjectHashAggregate" not in stats._jdf.queryExecution().executedPlan().toString()
+    rows = stats.where("metric = 'score'").collect()
+    assert {r.series: tuple(r)[2:] for r in rows} == {s: expected(v) for s, v in scores(log).items()}
+
+
 @pytest.mark.parametrize("stats", [periods.weekly_stats, periods.monthly_stats, periods.yearly_stats, periods.approx_weekly_median])
 def test_periods_of_long_logs_equal_those_in_one_task(log, small_batches, stats):
     whole, parts = stats(log), stats(log, long_log=20)
