@@ -8,7 +8,7 @@ import statistics
 
 import pytest
 
-from progress_analytics.operators import periods, recency
+from progress_analytics.operators import insights, periods, recency
 
 LOG = "series string, profile string, seq bigint, ts timestamp_ntz, duration double, volume bigint, score double, accuracy double, speed double"
 
@@ -73,3 +73,13 @@ def test_periods_of_long_logs_equal_those_in_one_task(log, small_batches, stats)
     assert len(found[0]) == len(found[1]) > 100 or stats is periods.yearly_stats
     for one, other in zip(*found, strict=True):
         assert one == tuple(pytest.approx(cell) if isinstance(cell, float) else cell for cell in other)
+
+
+def test_suspects_of_long_logs_equal_those_in_one_task(log, small_batches):
+    whole, parts = insights.suspect_entries(log), insights.suspect_entries(log, long_log=50)
+    assert "Join" not in whole._jdf.queryExecution().executedPlan().toString()
+    assert whole.columns == parts.columns
+    found = [sorted(map(tuple, df.collect())) for df in (whole, parts)]
+    assert {row[1:4] for row in found[0]} == {(30, "score", 9000.0)}
+    for one, other in zip(*found, strict=True):
+        assert one == tuple(pytest.approx(cell) if isinstance(cell, float) else cell for cell in other)
