@@ -6,9 +6,11 @@ import datetime
 import random
 import statistics
 
+import numpy as np
 import pytest
 
 from progress_analytics.operators import insights, periods, recency
+from progress_analytics.operators.group_stats import summary
 
 LOG = "series string, profile string, seq bigint, ts timestamp_ntz, duration double, volume bigint, score double, accuracy double, speed double"
 
@@ -83,3 +85,8 @@ def test_suspects_of_long_logs_equal_those_in_one_task(log, small_batches):
     assert {row[1:4] for row in found[0]} == {(30, "score", 9000.0)}
     for one, other in zip(*found, strict=True):
         assert one == tuple(pytest.approx(cell) if isinstance(cell, float) else cell for cell in other)
+
+
+def test_means_of_decimal_numbers_are_exact():
+    cells = np.array([97.5] * 7 + [97.6] * 8 + [97.9, 0.1, 0.2, np.nan])
+    assert summary(cells, np.array([0, 16]))["mean"].tolist() == [97.575, 0.15]
