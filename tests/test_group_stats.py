@@ -9,7 +9,7 @@ import statistics
 import numpy as np
 import pytest
 
-from progress_analytics.operators import insights, periods, recency
+from progress_analytics.operators import insights, periods, recency, relations
 from progress_analytics.operators.group_stats import summary
 
 LOG = "series string, profile string, seq bigint, ts timestamp_ntz, duration double, volume bigint, score double, accuracy double, speed double"
@@ -90,3 +90,13 @@ def test_suspects_of_long_logs_equal_those_in_one_task(log, small_batches):
 def test_means_of_decimal_numbers_are_exact():
     cells = np.array([97.5] * 7 + [97.6] * 8 + [97.9, 0.1, 0.2, np.nan])
     assert summary(cells, np.array([0, 16]))["mean"].tolist() == [97.575, 0.15]
+
+
+def test_histogram_sends_log_rows_not_single_values(log):
+    bins = relations.histogram_bins(log)
+    plan = bins._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate" not in plan.split("Join")[1]  # metrics become rows only after counting
+    found = bins.where("series = '11/drill' and metric = 'volume'").orderBy("bin").collect()
+    assert [(row.bin_lo, row.bin_hi, row["count"]) for row in found] == [
+        (pytest.approx(17.6 * i), pytest.approx(17.6 * (i + 1)), n) for i, n in enumerate([18, 18, 17, 18, 18])
+    ]
